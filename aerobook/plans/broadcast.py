@@ -1,0 +1,22 @@
+"""Broadcasting behind a size check.
+
+Base dimension tables are broadcast by Catalyst on their file size, and
+small shuffle outputs by adaptive execution at run time. This helper is for
+derived tables whose broadcast matters for skew (a hot key must not land in
+one shuffle task) but whose size Catalyst cannot estimate: it counts at most
+``max_rows + 1`` rows and hints the broadcast only under the bound, falling
+back to a shuffle join above it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
