@@ -65,14 +65,16 @@ def consecutive_ids(
     id_col: str,
     start: int | Column = 1,
     tie_cols: tuple[str, ...] = (),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... in ascending (order_col, *tie_cols).
 
     No gaps and no repeats. Rows are numbered inside order-preserving
-    buckets and shifted by the counts of the earlier buckets.
+    buckets and shifted by the counts of the earlier buckets. ``buckets``
+    may come from a superset of the rows (the layout stays valid), which
+    saves a pass over a derived frame.
     """
-    b = equal_width_buckets(df, order_col, rows_per_bucket)
+    b = buckets or equal_width_buckets(df, order_col)
     bucketed = df.withColumn("_bucket", b.of(F.col(order_col)))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
