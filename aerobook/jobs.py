@@ -339,3 +339,65 @@ def rewrite_passenger_emails(spark, tables_dir):
 
 def scan_table(spark, tables_dir):
     return _db(spark, tables_dir).passengers
+
+
+# Streams -------------------------------------------------------------------
+
+
+def _stream_input(spark, tables_dir, name):
+    from aerobook.schema import FEED_SCHEMAS, relaxed
+    from aerobook.streaming.sources import table_stream
+
+    return table_stream(spark, tables_dir, name, relaxed(FEED_SCHEMAS[name]))
+
+
+def airport_audit_stream(spark, tables_dir):
+    """Run the airport change stream over everything available; return the audit log it kept."""
+    from aerobook.streaming import audit_stream
+
+    db = _db(spark, tables_dir)
+    run = new_run_location(spark, "airport_audit_stream")
+    query = audit_stream.start_airport_audit_stream(
+        db, _stream_input(spark, tables_dir, "airport_changes"), f"{run}/tables", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return audit_stream.audit_log(spark, f"{run}/tables")
+
+
+def reservation_stream(spark, tables_dir):
+    """Run seat reservation over the request stream; return the decisions it wrote."""
+    from aerobook.streaming import booking_streams
+
+    db = _db(spark, tables_dir)
+    run = new_run_location(spark, "reservation_stream")
+    query = booking_streams.start_reservation_stream(
+        db, _stream_input(spark, tables_dir, "booking_requests"), f"{run}/tables", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return booking_streams.decisions(spark, f"{run}/tables").select("request_id", "status", "ticket_id")
+
+
+def booking_stream(spark, tables_dir):
+    """Run web booking over the request stream; return the bookings it wrote."""
+    from aerobook.streaming import booking_streams
+
+    db = _db(spark, tables_dir)
+    run = new_run_location(spark, "booking_stream")
+    query = booking_streams.start_booking_stream(
+        db, _stream_input(spark, tables_dir, "booking_requests"), f"{run}/tables", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return booking_streams.bookings(spark, f"{run}/tables").select("request_id", "status", "ticket_id", "seat_number", "price")
+
+
+def find_flights_stream(spark, tables_dir):
+    """Answer the search stream into a Parquet table; return what it wrote."""
+    from aerobook.streaming import search_stream
+
+    db = _db(spark, tables_dir)
+    run = new_run_location(spark, "find_flights_stream")
+    query = search_stream.start_find_flights_stream(
+        db, _stream_input(spark, tables_dir, "flight_searches"), f"{run}/answers", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/answers")
