@@ -401,3 +401,64 @@ def find_flights_stream(spark, tables_dir):
     )
     query.awaitTermination()
     return spark.read.parquet(f"{run}/answers")
+
+
+# Synthetic data --------------------------------------------------------------
+
+
+def _columns_of(spark, tables_dir, name):
+    return _db(spark, tables_dir).table(name).columns
+
+
+def gen_airports(spark, tables_dir):
+    from aerobook.operators import generate
+
+    return generate.gen_airports(spark, 25, seed=0).select(*_columns_of(spark, tables_dir, "airports"))
+
+
+def gen_airlines(spark, tables_dir):
+    from aerobook.operators import generate
+
+    return generate.gen_airlines(spark, 10, seed=0).select(*_columns_of(spark, tables_dir, "airlines"))
+
+
+def gen_planes(spark, tables_dir):
+    from aerobook.operators import generate
+
+    return generate.gen_planes(spark, 30, seed=0).select(*_columns_of(spark, tables_dir, "planes"))
+
+
+def gen_passengers(spark, tables_dir):
+    from aerobook.operators import generate
+
+    return generate.gen_passengers(spark, 5000, seed=0).select(*_columns_of(spark, tables_dir, "passengers"))
+
+
+def gen_flights(spark, tables_dir):
+    """1,000 flights over the given airports, airlines and planes."""
+    from aerobook.operators import generate
+
+    return generate.gen_flights(_db(spark, tables_dir), 1000, 2024, seed=0)
+
+
+def gen_tickets(spark, tables_dir):
+    """Tickets for the given flights and passengers."""
+    from aerobook.operators import generate
+
+    return generate.gen_tickets(_db(spark, tables_dir), seed=0)
+
+
+def gen_baggage(spark, tables_dir):
+    """Bags on 70% of the given distinct ticket ids."""
+    from aerobook.operators import generate
+
+    return generate.gen_baggage(_db(spark, tables_dir), None, seed=0)
+
+
+def generate_airline_data(spark, tables_dir):
+    """A complete default-size data set written as CSV files to a new run folder."""
+    from aerobook.operators import generate
+
+    _db(spark, tables_dir).table("airports")
+    out = new_run_location(spark, "generate_airline_data")
+    return generate.generate_airline_data(spark, out, seed=0)
