@@ -52,12 +52,15 @@ def _conform(spark: SparkSession, table: str, rows: DataFrame, by_position: bool
         start = existing.select((F.coalesce(F.max("id"), F.lit(0)) + 1).cast("bigint")).scalar()
         rows = consecutive_ids(rows.withColumn("_order", F.monotonically_increasing_id()), "_order", "id", start=start)
     cols = []
+    unparsed = []
     for f in schema.fields:
         if f.name in rows.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+            unparsed.append(F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name)))
         else:
             cols.append(_default(table, f.name).cast(f.dataType).alias(f.name))
-    return rows.select(*cols)
+    bad = F.array_compact(F.array(*unparsed)) if unparsed else F.array().cast("array<string>")
+    return rows.select(*cols, bad.alias("_unparsed"))
 
 
 def _default(table: str, column: str) -> Column:
@@ -76,9 +79,11 @@ def append_rows(db: Tables, table: str, rows: DataFrame, by_position: bool = Fal
     repeated, a reference to no parent row, or an email already taken.
     """
     existing = db.table(table)
-    new = _conform(db.spark, table, rows, by_position, existing)
+    conformed = _conform(db.spark, table, rows, by_position, existing)
+    new = conformed.drop("_unparsed")
     staged = db.with_table(table, new)
     problems = [
+        conformed.select("id", F.lit("bad_type").alias("rule"), F.explode("_unparsed").alias("column_name")),
         integrity.null_violations(new, table).select("id", F.lit("not_null").alias("rule"), "column_name"),
     ]
     limits = integrity.limit_violations(new, table)
