@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerobook.functions.draws import draw_int, draw_int_sql
 from aerobook.operators.reports import tickets_per_flight
+from aerobook.plans.broadcast import broadcast_if_small
 from aerobook.sources.tables import Tables
 
 DETAIL_COLUMNS = (
@@ -259,7 +260,9 @@ def find_flights(db: Tables, searches: DataFrame | None = None, seed: int = 0) -
         .otherwise(F.lit("none"))
     )
     s = s.withColumn("mode", mode)
-    details = flight_details_keyed(db).join(tickets_per_flight(db.tickets).withColumnRenamed("flight_id", "id"), "id", "left")
+    details = broadcast_if_small(
+        flight_details_keyed(db).join(tickets_per_flight(db.tickets).withColumnRenamed("flight_id", "id"), "id", "left")
+    )
     route_hits = (
         s.where(F.col("mode") == "route")
         .select("search_id", "dep_id", "arr_id")
@@ -346,13 +349,14 @@ def passenger_itinerary(db: Tables, passenger_id: int | None = None) -> DataFram
     """Tickets with flight number, plane, airline and both airports, one row per ticket id.
 
     With ``passenger_id`` the filter is pushed to the tickets scan. Repeated
-    ticket rows are removed after the join on flight_id, which lets the
-    deduplication reuse the join's partitioning.
+    ticket rows (exact copies) are removed before the join, on the narrow
+    ticket columns; the resolved flights are broadcast when their row count
+    is under the bound, so the tickets are shuffled once.
     """
     t = db.tickets.where(F.col("passenger_id").isNotNull())
     if passenger_id is not None:
         t = t.where(F.col("passenger_id") == F.lit(passenger_id))
-    t = t.select("passenger_id", F.col("id").alias("ticket_id"), "seat_number", "price", "flight_id")
+    t = t.select("passenger_id", F.col("id").alias("ticket_id"), "seat_number", "price", "flight_id").distinct()
     f = flight_details(db).select(
         F.col("id").alias("flight_id"),
         "flight_number",
@@ -364,8 +368,7 @@ def passenger_itinerary(db: Tables, passenger_id: int | None = None) -> DataFram
         "arrival_city",
     )
     return (
-        t.join(f, "flight_id")
-        .dropDuplicates(["flight_id", "ticket_id"])
+        t.join(broadcast_if_small(f), "flight_id")
         .select(
             "passenger_id",
             "ticket_id",
