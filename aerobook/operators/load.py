@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerobook.operators.integrity import limit_violations, null_violations, orphans
-from aerobook.schema import FOREIGN_KEYS, LOADED_TABLES, SCHEMAS, TABLES
+from aerobook.plans.materialize import materialize
+from aerobook.schema import DECIMAL_5_2_BOUND, FOREIGN_KEYS, LOADED_TABLES, REQUIRED, SCHEMAS, TABLES, TEXT_LIMITS
 from aerobook.sources.tables import Tables, read_table, table_path
 
 QUARANTINE_COLUMNS = ("table_name", "id", "rule", "column_name")
@@ -24,42 +24,60 @@ LOAD_REQUIRED = {
 }
 
 
-def _with_table(df: DataFrame, table: str, rule: str, column) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"),
-        F.col("id").cast("bigint").alias("id"),
-        F.lit(rule).alias("rule"),
-        (F.lit(column) if isinstance(column, str) else column).alias("column_name"),
-    )
+def _violation(cond, rule: str, column: str):
+    return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
 
 
-def table_violations(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Quarantine rows of one table; ``rows`` are the distinct stored rows."""
-    found = []
-    nulls = null_violations(rows, table)
-    if table in LOAD_REQUIRED:
-        extra = [c for c in LOAD_REQUIRED[table] if c not in ("first_name", "last_name", "email")]
-        for c in extra:
-            found.append(_with_table(rows.where(F.col(c).isNull()), table, "not_null", c))
-    found.append(nulls.select("table_name", "id", F.lit("not_null").alias("rule"), "column_name"))
-    limits = limit_violations(rows, table)
-    if limits is not None:
-        rule = F.when(F.col("column_name") == "weight", F.lit("not_fit")).otherwise(F.lit("too_long"))
-        found.append(limits.select("table_name", "id", rule.alias("rule"), "column_name"))
-    clashing = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    found.append(_with_table(clashing, table, "primary_key", "id"))
+def checked_rows(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` (distinct stored rows) with a ``violations`` array of (rule, column_name).
+
+    Row-level rules are one projection; the set-level rules (an id on two
+    different rows, a repeated email, an orphan reference) first reduce the
+    table to the few offending keys, which are then joined back.
+    """
+    checks = []
+    required = LOAD_REQUIRED.get(table, ("id",) + REQUIRED[table])
+    for c in dict.fromkeys(("id",) + tuple(required)):
+        checks.append(_violation(F.col(c).isNull(), "not_null", c))
+    for c, n in TEXT_LIMITS[table].items():
+        checks.append(_violation(F.char_length(c) > F.lit(n), "too_long", c))
+    if table == "baggage":
+        checks.append(_violation(F.abs(F.col("weight")) >= F.lit(DECIMAL_5_2_BOUND), "not_fit", "weight"))
+
+    clashing = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(
+        F.col("id").alias("_clash")
+    )
+    rows = rows.join(clashing, F.col("id") == F.col("_clash"), "left")
+    checks.append(_violation(F.col("_clash").isNotNull(), "primary_key", "id"))
     if table == "passengers":
-        first = rows.where(F.col("email").isNotNull()).groupBy(F.col("email").alias("_e")).agg(F.min("id").alias("_first"))
-        later = rows.join(first, F.col("email") == F.col("_e")).where(F.col("id") > F.col("_first"))
-        found.append(_with_table(later, table, "unique_email", "email"))
+        first = (
+            rows.where(F.col("email").isNotNull())
+            .groupBy(F.col("email").alias("_email"))
+            .agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_holders"))
+            .where(F.col("_holders") > 1)
+            .drop("_holders")
+        )
+        rows = rows.join(first, F.col("email") == F.col("_email"), "left")
+        checks.append(_violation(F.col("id") > F.col("_first"), "unique_email", "email"))
     for child, column, parent in FOREIGN_KEYS:
         if child == table and parent in parents:
-            bad = orphans(rows.select("id", column), column, parents[parent].select("id"))
-            found.append(_with_table(bad, table, "foreign_key", column))
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+            refs = rows.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref")).distinct()
+            missing = refs.join(parents[parent].select(F.col("id").alias("_ref")), "_ref", "left_anti")
+            flag = f"_orphan_{column}"
+            rows = rows.join(missing.select(F.col("_ref").alias(flag)), F.col(column) == F.col(flag), "left")
+            checks.append(_violation(F.col(flag).isNotNull(), "foreign_key", column))
+    names = [f.name for f in SCHEMAS[table].fields]
+    return rows.select(*names, F.array_compact(F.array(*checks)).alias("violations"))
+
+
+def table_violations(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Quarantine rows (table_name, id, rule, column_name) of one table; ``rows`` are distinct."""
+    return (
+        checked_rows(table, rows, parents)
+        .select(F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"), F.explode("violations").alias("v"))
+        .select("table_name", "id", "v.rule", "v.column_name")
+        .distinct()
+    )
 
 
 def typed(table: str, df: DataFrame) -> DataFrame:
@@ -70,19 +88,24 @@ def load_airline_tables(db: Tables, location: str) -> DataFrame:
     """Load the seven tables into ``location``; returns the quarantine read back.
 
     Writes each table's accepted rows, empty discounts and audit_log tables
-    and the quarantine table, parents first.
+    and the quarantine table, parents first. Each table's rows are checked
+    once and stored; the quarantine and the accepted rows are both read
+    from that stored copy.
     """
     spark = db.spark
     accepted: dict[str, DataFrame] = {}
     quarantine_path = f"{location.rstrip('/')}/quarantine.parquet"
-    first = True
-    for table in LOADED_TABLES:
+    for n, table in enumerate(LOADED_TABLES):
         rows = db.table(table).select(*[f.name for f in SCHEMAS[table].fields]).distinct()
-        bad = table_violations(table, rows, accepted)
-        bad.write.mode("overwrite" if first else "append").parquet(quarantine_path)
-        first = False
-        stored_bad = spark.read.parquet(quarantine_path).where(F.col("table_name") == table).select("id").distinct()
-        good = rows.join(stored_bad, "id", "left_anti")
+        checked = materialize(checked_rows(table, rows, accepted))
+        (
+            checked.select(F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"), F.explode("violations").alias("v"))
+            .select("table_name", "id", "v.rule", "v.column_name")
+            .distinct()
+            .write.mode("overwrite" if n == 0 else "append")
+            .parquet(quarantine_path)
+        )
+        good = checked.where(F.size("violations") == 0).drop("violations")
         typed(table, good).write.mode("errorifexists").parquet(table_path(location, table))
         accepted[table] = read_table(spark, location, table)
     for table in TABLES:
