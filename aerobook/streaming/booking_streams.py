@@ -9,7 +9,9 @@ and is skipped: a decision, once written, never changes.
 
 Deciding batch by batch equals deciding the whole table at once: flights
 only fill up, so anything an earlier batch refused as full stays full, and
-every seat it accepted is among the tickets the next batch sees.
+every seat it accepted is among the tickets the next batch sees. The stored
+tickets are summarized once (sold per flight, held seats) at the first
+batch; later batches add only the tickets the stream itself created.
 """
 
 from __future__ import annotations
@@ -47,13 +49,25 @@ def _fresh(batch: DataFrame, last_request_id):
     return batch if last_request_id is None else batch.where(F.col("request_id") > F.lit(last_request_id))
 
 
+def _base_summary(spark: SparkSession, db: Tables, out: str, first_batch: bool) -> booking.TicketSummary:
+    """The stored tickets summarized once, at the stream's first batch, and kept under ``out/base``."""
+    if first_batch:
+        stored = booking.summarize_tickets(db.tickets)
+        stored.sold.write.mode("overwrite").parquet(f"{out}/base/sold")
+        stored.held.write.mode("overwrite").parquet(f"{out}/base/held")
+    return booking.TicketSummary(
+        spark.read.parquet(f"{out}/base/sold"), spark.read.parquet(f"{out}/base/held"), 0
+    )
+
+
 def reserve_batch(spark: SparkSession, db: Tables, out: str, batch: DataFrame, batch_id: int) -> None:
+    prev, _ = state.read_progress(spark, out, batch_id)
     last, next_id = _prior(spark, db, out, batch_id)
     requests = _fresh(batch, last).persist()
     try:
         earlier = state.read_committed(spark, out, "tickets", TICKETS_SCHEMA, upto=batch_id)
-        now = db.with_table("tickets", db.tickets.select(*TICKETS_SCHEMA.names).unionByName(earlier))
-        decisions, _ = booking.reserve_seats(now, requests)
+        summary = booking.add_tickets(_base_summary(spark, db, out, prev is None), earlier, next_id)
+        decisions, _ = booking.reserve_seats(db, requests, summary=summary)
         state.write_batch(decisions, out, "decisions", batch_id)
         stored = spark.read.parquet(state.batch_path(out, "decisions", batch_id))
         new = booking.accepted_tickets(stored)
