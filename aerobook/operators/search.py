@@ -260,9 +260,7 @@ def find_flights(db: Tables, searches: DataFrame | None = None, seed: int = 0) -
         .otherwise(F.lit("none"))
     )
     s = s.withColumn("mode", mode)
-    details = broadcast_if_small(
-        flight_details_keyed(db).join(tickets_per_flight(db.tickets).withColumnRenamed("flight_id", "id"), "id", "left")
-    )
+    details = broadcast_if_small(flight_details_keyed(db))
     route_hits = (
         s.where(F.col("mode") == "route")
         .select("search_id", "dep_id", "arr_id")
@@ -275,7 +273,8 @@ def find_flights(db: Tables, searches: DataFrame | None = None, seed: int = 0) -
         .join(details, F.col("_fn") == F.col("flight_number"))
         .drop("_fn")
     )
-    hits = route_hits.unionByName(number_hits)
+    sold = tickets_per_flight(db.tickets).withColumnRenamed("flight_id", "id")
+    hits = route_hits.unionByName(number_hits).join(sold, "id", "left")
     return hits.select(
         "search_id",
         *DETAIL_COLUMNS,
