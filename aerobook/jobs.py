@@ -462,3 +462,11 @@ def generate_airline_data(spark, tables_dir):
     _db(spark, tables_dir).table("airports")
     out = new_run_location(spark, "generate_airline_data")
     return generate.generate_airline_data(spark, out, seed=0)
+
+
+def overbooked_flights(spark, tables_dir):
+    return reports.overbooked_flights(_db(spark, tables_dir))
+
+
+def seat_conflicts(spark, tables_dir):
+    return reports.seat_conflicts(_db(spark, tables_dir))

@@ -17,6 +17,8 @@ SQL_CASES = [
     ("departure_airport_names", reports.departure_airport_names, reports.DEPARTURE_AIRPORT_NAMES_SQL),
     ("arrival_airport_names", reports.arrival_airport_names, reports.ARRIVAL_AIRPORT_NAMES_SQL),
     ("next_ticket_id", reports.next_ticket_id, reports.NEXT_TICKET_ID_SQL),
+    ("overbooked_flights", reports.overbooked_flights, reports.OVERBOOKED_FLIGHTS_SQL),
+    ("seat_conflicts", reports.seat_conflicts, reports.SEAT_CONFLICTS_SQL),
     ("flight_details", search.flight_details, search.FLIGHT_DETAILS_SQL),
     ("flight_capacity", search.flight_capacity, search.FLIGHT_CAPACITY_SQL),
     ("flight_availability", search.flight_availability, search.FLIGHT_AVAILABILITY_SQL),
