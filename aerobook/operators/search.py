@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aerobook.functions.draws import draw_int, draw_int_sql
 from aerobook.operators.reports import tickets_per_flight
-from aerobook.plans.broadcast import broadcast_if_small
+from aerobook.plans.broadcast import broadcast_if_small, fits_broadcast
 from aerobook.sources.tables import Tables
 
 DETAIL_COLUMNS = (
@@ -344,18 +344,35 @@ FROM booking_requests r WHERE r.flight_id IS NOT NULL AND r.seat_number IS NOT N
 """
 
 
-def passenger_itinerary(db: Tables, passenger_id: int | None = None) -> DataFrame:
+ITINERARY_COLUMNS = (
+    "passenger_id",
+    "ticket_id",
+    "seat_number",
+    "price",
+    "flight_number",
+    "plane_name",
+    "airline_name",
+    "departure_airport",
+    "departure_city",
+    "arrival_airport",
+    "arrival_city",
+)
+
+
+def passenger_itinerary(db: Tables, passenger_id: int | None = None, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Tickets with flight number, plane, airline and both airports, one row per ticket id.
 
-    With ``passenger_id`` the filter is pushed to the tickets scan. Repeated
-    ticket rows (exact copies) are removed before the join, on the narrow
-    ticket columns; the resolved flights are broadcast when their row count
-    is under the bound, so the tickets are shuffled once.
+    With ``passenger_id`` the filter is pushed to the tickets scan. Tickets
+    are shuffled once either way: when the resolved flights fit the
+    broadcast bound, repeated ticket rows (exact copies) are removed on the
+    narrow ticket columns and the flights are broadcast; otherwise the
+    tickets are joined to the flights by a shuffle on flight_id, and the
+    copies are removed afterwards on that same partitioning.
     """
     t = db.tickets.where(F.col("passenger_id").isNotNull())
     if passenger_id is not None:
         t = t.where(F.col("passenger_id") == F.lit(passenger_id))
-    t = t.select("passenger_id", F.col("id").alias("ticket_id"), "seat_number", "price", "flight_id").distinct()
+    t = t.select("passenger_id", F.col("id").alias("ticket_id"), "seat_number", "price", "flight_id")
     f = flight_details(db).select(
         F.col("id").alias("flight_id"),
         "flight_number",
@@ -366,22 +383,10 @@ def passenger_itinerary(db: Tables, passenger_id: int | None = None) -> DataFram
         "arrival_airport",
         "arrival_city",
     )
-    return (
-        t.join(broadcast_if_small(f), "flight_id")
-        .select(
-            "passenger_id",
-            "ticket_id",
-            "seat_number",
-            "price",
-            "flight_number",
-            "plane_name",
-            "airline_name",
-            "departure_airport",
-            "departure_city",
-            "arrival_airport",
-            "arrival_city",
-        )
-    )
+    if fits_broadcast(f, max_broadcast_rows):
+        return t.distinct().join(F.broadcast(f), "flight_id").select(*ITINERARY_COLUMNS)
+    joined = t.hint("merge").join(f, "flight_id")
+    return joined.select("flight_id", *ITINERARY_COLUMNS).distinct().select(*ITINERARY_COLUMNS)
 
 
 PASSENGER_ITINERARY_SQL = """
