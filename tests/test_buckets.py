@@ -6,14 +6,12 @@ flight that holds a third of all requests.
 """
 
 import json
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from aerobook.operators import audit, booking
 from aerobook.plans.ordered import consecutive_ids, equal_width_buckets, latest_before, prefix_count
-from aerobook.schema import FEED_SCHEMAS, relaxed
 from aerobook.sources.tables import load_tables
 from tests.models import apply_one_at_a_time, reserve_one_at_a_time
 
