@@ -2,7 +2,8 @@
 
 Each micro-batch applies its changes with the batch operator, starting from
 the snapshot the previous committed batch wrote, and numbers its audit rows
-after the ones already logged. Changes are expected in seq order apart from
+after the ones already logged. The airport ids that flights use (which may
+not be deleted) are computed once, at the first batch. Changes are expected in seq order apart from
 redeliveries; a redelivered seq at or below the last one applied is
 skipped, and late ``changed_at`` values never drop a change.
 """
@@ -26,6 +27,7 @@ AIRPORTS_SCHEMA = relaxed(SCHEMAS["airports"])
 def apply_batch(spark: SparkSession, db: Tables, out: str, batch: DataFrame, batch_id: int) -> None:
     prev, progress = state.read_progress(spark, out, batch_id)
     if prev is None:
+        audit.airports_in_use(db.flights).write.mode("overwrite").parquet(f"{out}/base/in_use")
         snapshot, last_seq, logged = db.airports, None, 0
     else:
         snapshot = spark.read.parquet(state.batch_path(out, "snapshot", prev))
@@ -34,7 +36,12 @@ def apply_batch(spark: SparkSession, db: Tables, out: str, batch: DataFrame, bat
     changes = changes.persist()
     try:
         top = changes.agg(F.max("seq")).first()[0]
-        new_snapshot, log, rejected = audit.apply_changes(db.with_table("airports", snapshot), changes, audit_start=logged + 1)
+        new_snapshot, log, rejected = audit.apply_changes(
+            db.with_table("airports", snapshot),
+            changes,
+            audit_start=logged + 1,
+            in_use=spark.read.parquet(f"{out}/base/in_use"),
+        )
         state.write_batch(log, out, "audit", batch_id)
         state.write_batch(rejected, out, "rejected", batch_id)
         state.write_batch(new_snapshot, out, "snapshot", batch_id)

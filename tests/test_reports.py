@@ -120,3 +120,9 @@ def test_connection_counts_sum_to_pairs(spark, sf01):
 def test_avg_rows_divides_by_nine(spark):
     db = _db(spark, airports=[(1, "A", "c", "x")], airlines=[(1, "L")])
     assert reports.avg_rows_exact(db).first()["avg_count"] == pytest.approx(2 / 9)
+
+
+def test_stats_average_equals_exact_after_analyze(spark, sf001):
+    db = load_tables(spark, sf001)
+    exact = reports.avg_rows_exact(db).first()["avg_count"]
+    assert reports.avg_rows_from_stats(spark, db).first()["avg_records_per_table"] == pytest.approx(exact)
