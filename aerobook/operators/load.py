@@ -112,3 +112,43 @@ def load_airline_tables(db: Tables, location: str) -> DataFrame:
         if table not in LOADED_TABLES:
             spark.createDataFrame([], SCHEMAS[table]).write.mode("errorifexists").parquet(table_path(location, table))
     return spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
+
+
+def _quarantine_sql() -> str:
+    """Reference SQL for the quarantine: each table's rules over its distinct rows, parents first."""
+    parts = []
+    ctes = []
+    for table in LOADED_TABLES:
+        cols = ", ".join(f.name for f in SCHEMAS[table].fields)
+        ctes.append(f"{table}_rows AS (SELECT DISTINCT {cols} FROM {table})")
+        rules = []
+        required = LOAD_REQUIRED.get(table, ("id",) + REQUIRED[table])
+        for c in dict.fromkeys(("id",) + tuple(required)):
+            rules.append(f"SELECT id, 'not_null' AS rule, '{c}' AS column_name FROM {table}_rows WHERE {c} IS NULL")
+        for c, n in TEXT_LIMITS[table].items():
+            rules.append(f"SELECT id, 'too_long', '{c}' FROM {table}_rows WHERE length({c}) > {n}")
+        if table == "baggage":
+            rules.append(f"SELECT id, 'not_fit', 'weight' FROM {table}_rows WHERE abs(weight) >= {DECIMAL_5_2_BOUND}")
+        rules.append(f"SELECT id, 'primary_key', 'id' FROM {table}_rows GROUP BY id HAVING count(*) > 1")
+        if table == "passengers":
+            rules.append(
+                "SELECT p.id, 'unique_email', 'email' FROM passengers_rows p JOIN "
+                "(SELECT email, min(id) AS first_id FROM passengers_rows WHERE email IS NOT NULL GROUP BY email) e "
+                "ON p.email = e.email WHERE p.id > e.first_id"
+            )
+        for child, column, parent in FOREIGN_KEYS:
+            if child == table and parent in LOADED_TABLES:
+                rules.append(
+                    f"SELECT id, 'foreign_key', '{column}' FROM {table}_rows WHERE {column} IS NOT NULL "
+                    f"AND {column} NOT IN (SELECT id FROM {parent}_accepted)"
+                )
+        ctes.append(f"{table}_bad AS (" + " UNION ALL ".join(rules) + ")")
+        ctes.append(
+            f"{table}_accepted AS (SELECT id FROM {table}_rows WHERE id IS NOT NULL "
+            f"AND id NOT IN (SELECT id FROM {table}_bad WHERE id IS NOT NULL))"
+        )
+        parts.append(f"SELECT DISTINCT '{table}' AS table_name, id, rule, column_name FROM {table}_bad")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+LOAD_QUARANTINE_SQL = _quarantine_sql()

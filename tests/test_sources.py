@@ -120,3 +120,12 @@ def test_validated_load_rejects_differing_rows_on_one_id(spark, scratch):
     assert quarantine == {("airports", 2, "primary_key", "id"), ("flights", 10, "foreign_key", "arrival_airport")}
     assert read_table(spark, out, "airports").count() == 1
     assert [r["id"] for r in read_table(spark, out, "flights").collect()] == [11]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validated_load_matches_reference_sql(spark, data_root, scratch, folder):
+    from tests.oracle import assert_same
+
+    src = f"{data_root}/{folder}"
+    out = _tmp(scratch, "load-sql-")
+    assert_same(load.load_airline_tables(load_tables(spark, src), out), src, load.LOAD_QUARANTINE_SQL)
