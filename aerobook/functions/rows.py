@@ -1,4 +1,4 @@
-"""Row-level helpers: JSON images of rows and text limits."""
+"""Row-level expressions shared by the operators."""
 
 from __future__ import annotations
 
@@ -6,16 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def row_json(*cols: str) -> Column:
-    """The named columns as one JSON object, NULL fields written as null."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+def json_object(fields: dict[str, Column]) -> Column:
+    """A JSON object with the given keys in order; NULL values are written as null."""
+    return F.to_json(F.struct(*[value.alias(key) for key, value in fields.items()]), {"ignoreNullFields": "false"})
 
 
 def too_long(col: str, limit: int) -> Column:
-    """True when a non-NULL text value has more than ``limit`` characters."""
+    """True when a non-NULL text value has more than ``limit`` characters (code points)."""
     return F.char_length(F.col(col)) > F.lit(limit)
-
-
-def blank_to_null(col: str) -> Column:
-    """NULL for NULL or the empty string, else the value unchanged."""
-    return F.when(F.col(col) == F.lit(""), F.lit(None)).otherwise(F.col(col))

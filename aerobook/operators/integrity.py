@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerobook.functions.rows import too_long
 from aerobook.schema import DECIMAL_5_2_BOUND, FOREIGN_KEYS, LOADED_TABLES, REQUIRED, TEXT_LIMITS
 from aerobook.sources.tables import Tables
 
@@ -91,7 +92,7 @@ def check_foreign_keys(db: Tables) -> DataFrame:
 def limit_violations(df: DataFrame, table: str) -> DataFrame:
     """(table_name, id, column_name, value) for over-long text and weights outside DECIMAL(5,2)."""
     checks = [
-        F.when(F.char_length(c) > F.lit(n), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+        F.when(too_long(c, n), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
         for c, n in TEXT_LIMITS[table].items()
     ]
     if table == "baggage":

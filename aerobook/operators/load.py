@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerobook.functions.rows import too_long
 from aerobook.plans.materialize import materialize
 from aerobook.schema import DECIMAL_5_2_BOUND, FOREIGN_KEYS, LOADED_TABLES, REQUIRED, SCHEMAS, TABLES, TEXT_LIMITS
 from aerobook.sources.tables import Tables, read_table, table_path
@@ -40,7 +41,7 @@ def checked_rows(table: str, rows: DataFrame, parents: dict[str, DataFrame]) ->
     for c in dict.fromkeys(("id",) + tuple(required)):
         checks.append(_violation(F.col(c).isNull(), "not_null", c))
     for c, n in TEXT_LIMITS[table].items():
-        checks.append(_violation(F.char_length(c) > F.lit(n), "too_long", c))
+        checks.append(_violation(too_long(c, n), "too_long", c))
     if table == "baggage":
         checks.append(_violation(F.abs(F.col("weight")) >= F.lit(DECIMAL_5_2_BOUND), "not_fit", "weight"))
 
