@@ -94,3 +94,25 @@ def test_sql_occupancy_function_handles_null_and_unknown(spark):
     got = {r["flight_id"]: r["occupied_seats"] for r in sqlfunc.occupied_capacity_of_requests(db).collect()}
     # a ticket stored twice counts once; unknown and NULL flights give 0; a ticket on a flight not in flights still counts
     assert got == {10: 1, None: 0, 77: 0, 99: 1}
+
+
+def test_airport_name_resolution_flags_none_and_several(spark):
+    db = _db(
+        spark,
+        airports=AIRPORTS,
+        flight_searches=[_search(1, dep="Twin", arr="Alpha"), _search(2, dep="", arr=None), _search(3, dep="Acity", arr="alpha")],
+    )
+    got = {r["name"]: (r["airport_id"], r["matches"]) for r in search.resolve_search_names(db, db.flight_searches).collect()}
+    # NULL names are left out; '' and a city name match nothing; names compare exactly
+    assert got == {"Twin": (None, 2), "Alpha": (1, 1), "": (None, 0), "Acity": (None, 0), "alpha": (5, 1)}
+
+
+def test_airport_role_relabels(spark):
+    db = _db(spark, airports=AIRPORTS)
+    dep = search.airport_role(db, "departure")
+    arr = search.airport_role(db, "arrival")
+    assert dep.columns == ["dep_airport_id", "departure_airport", "departure_city"]
+    assert arr.columns == ["arr_airport_id", "arrival_airport", "arrival_city"]
+    assert sorted(map(tuple, dep.collect())) == sorted((a[0], a[1], a[2]) for a in AIRPORTS)
+    with pytest.raises(ValueError):
+        search.airport_role(db, "transit")
