@@ -68,3 +68,17 @@ def test_generated_set_passes_every_check(spark, scratch):
     header = spark.read.text(f"{out}/flights.csv").first()[0]
     assert header == "plane_id,id,flight_number,airline_id,departure_airport,arrival_airport,departure_time,arrival_time"
     assert db.tickets.agg(F.countDistinct("id")).first()[0] == counts["tickets"]
+
+
+def test_generated_csv_loads_back_typed(spark, scratch):
+    import tempfile
+
+    from aerobook.sources.csv import load_csv
+
+    out = tempfile.mkdtemp(prefix="gen-csv-", dir=scratch)
+    generate.generate_airline_data(spark, out, 5, 3, 4, 8, 50, seed=3).collect()
+    db = Tables(spark, f"{out}/staged")
+    for name in ("airports", "flights", "tickets", "baggage"):
+        back = load_csv(spark, name, f"{out}/{name}.csv")
+        staged = db.table(name)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, staged.select(*back.columns).collect())), name
