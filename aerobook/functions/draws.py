@@ -13,11 +13,13 @@ that have md5, so results can be checked outside Spark (see ``draw_sql``).
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ALPHANUMERIC = "ABCDEFGHIJKLMNOPQRSTUVWXYZ1234567890"
-LOWERCASE = "abcdefghijklmnopqrstuvwxyz"
+ALPHANUMERIC = string.ascii_uppercase + string.digits
+LOWERCASE = string.ascii_lowercase
 
 
 def _key(c) -> Column:

@@ -164,7 +164,7 @@ def gen_baggage(db: Tables, n: int | None = None, seed: int = 0) -> DataFrame:
     """One bag on each of ``n`` distinct tickets, a seeded uniform sample; weight 5.00 to 30.00."""
     tickets = db.tickets.select(F.col("id").alias("ticket_id")).distinct()
     total = tickets.count()
-    n = int(0.7 * total) if n is None else n
+    n = total * 7 // 10 if n is None else n
     if n > total:
         raise ValueError(f"cannot put {n} bags on {total} tickets")
     ranked = consecutive_ids(
@@ -204,7 +204,7 @@ def generate_airline_data(
         "flights": lambda: gen_flights(db, n_flights, seed=seed),
         "passengers": lambda: gen_passengers(spark, n_passengers, seed),
         "tickets": lambda: gen_tickets(db, seed),
-        "baggage": lambda: gen_baggage(db, int(0.7 * 150 * n_flights), seed),
+        "baggage": lambda: gen_baggage(db, 105 * n_flights, seed),
     }
     counts = []
     for name in GENERATED_TABLES:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from aerobook.functions.draws import draw_int, draw_int_sql
 from aerobook.operators.reports import tickets_per_flight
-from aerobook.plans.broadcast import broadcast_if_small, fits_broadcast
 from aerobook.sources.tables import Tables
 
 DETAIL_COLUMNS = (
@@ -260,7 +259,7 @@ def find_flights(db: Tables, searches: DataFrame | None = None, seed: int = 0) -
         .otherwise(F.lit("none"))
     )
     s = s.withColumn("mode", mode)
-    details = broadcast_if_small(flight_details_keyed(db))
+    details = flight_details_keyed(db)
     route_hits = (
         s.where(F.col("mode") == "route")
         .select("search_id", "dep_id", "arr_id")
@@ -359,15 +358,12 @@ ITINERARY_COLUMNS = (
 )
 
 
-def passenger_itinerary(db: Tables, passenger_id: int | None = None, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def passenger_itinerary(db: Tables, passenger_id: int | None = None) -> DataFrame:
     """Tickets with flight number, plane, airline and both airports, one row per ticket id.
 
-    With ``passenger_id`` the filter is pushed to the tickets scan. Tickets
-    are shuffled once either way: when the resolved flights fit the
-    broadcast bound, repeated ticket rows (exact copies) are removed on the
-    narrow ticket columns and the flights are broadcast; otherwise the
-    tickets are joined to the flights by a shuffle on flight_id, and the
-    copies are removed afterwards on that same partitioning.
+    With ``passenger_id`` the filter is pushed to the tickets scan. Repeated
+    ticket rows (exact copies) are removed before the join, so nothing after
+    it needs a flight's tickets together and Spark may split a popular flight.
     """
     t = db.tickets.where(F.col("passenger_id").isNotNull())
     if passenger_id is not None:
@@ -383,10 +379,7 @@ def passenger_itinerary(db: Tables, passenger_id: int | None = None, max_broadca
         "arrival_airport",
         "arrival_city",
     )
-    if fits_broadcast(f, max_broadcast_rows):
-        return t.distinct().join(F.broadcast(f), "flight_id").select(*ITINERARY_COLUMNS)
-    joined = t.hint("merge").join(f, "flight_id")
-    return joined.select("flight_id", *ITINERARY_COLUMNS).distinct().select(*ITINERARY_COLUMNS)
+    return t.distinct().join(f, "flight_id").select(*ITINERARY_COLUMNS)
 
 
 PASSENGER_ITINERARY_SQL = """

@@ -4,8 +4,8 @@ Sequential semantics (ids in request order, "earlier accepted requests on
 this flight", "the previous change of this airport") are naturally written
 as windows. A window over the whole table runs in one task, and a window
 partitioned by a key runs a hot key (a hub airport, a popular flight) in
-one task. The helpers here split the order key into equal-width buckets and
-work in two levels:
+one task. The helpers here cut the order key at its quantiles into buckets of
+about equal size and work in two levels:
 
 1. aggregate each (key, bucket) to one row (partial aggregation, so hot keys
    shrink before the shuffle);
@@ -32,23 +32,30 @@ MAX_BUCKETS = 1 << 16
 
 @dataclass(frozen=True)
 class Buckets:
-    lo: int
-    width: int
-    count: int
-
-    def of(self, order: Column) -> Column:
-        return F.coalesce(F.floor((order - F.lit(self.lo)) / F.lit(self.width)), F.lit(-1)).cast("bigint")
+    """``cuts`` are the first keys of all buckets but the lowest, ascending."""
 
+    cuts: tuple[int, ...] = ()
 
-def equal_width_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
+    def of(self, order: Column) -> Column:
+        """The number of cuts at or below ``order``, by binary search; NULL keys go to the first bucket."""
+        if not self.cuts:
+            return F.lit(0).cast("bigint")
+        cuts = F.array(*[F.lit(c).cast("bigint") for c in self.cuts])
+        steps = [1 << i for i in reversed(range(len(self.cuts).bit_length()))]
+        return F.aggregate(
+            F.array(*[F.lit(s) for s in steps]),
+            F.lit(0),
+            lambda at, step: at + F.when(F.get(cuts, at + step - 1) <= order, step).otherwise(0),
+        ).cast("bigint")
+
+
+def balanced_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
     """Bucket layout for ``order_col``; one small aggregate goes to the driver."""
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None:
-        return Buckets(0, 1, 0)
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / n_buckets))
-    return Buckets(int(lo), width, int(n))
+    # At least two, so that a bucket is never a constant and joins on it stay joins on a key.
+    n_buckets = max(2, min(MAX_BUCKETS, math.ceil(df.count() / rows_per_bucket)))
+    shares = [i / n_buckets for i in range(1, n_buckets)]
+    cuts = df.agg(F.percentile_approx(order_col, shares, max(10_000, 20 * n_buckets))).first()[0]
+    return Buckets(tuple(sorted({int(c) for c in cuts or ()})))
 
 
 def _join_carry(base: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
@@ -74,7 +81,7 @@ def consecutive_ids(
     may come from a superset of the rows (the layout stays valid), which
     saves a pass over a derived frame.
     """
-    b = buckets or equal_width_buckets(df, order_col)
+    b = buckets or balanced_buckets(df, order_col)
     bucketed = df.withColumn("_bucket", b.of(F.col(order_col)))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -100,7 +107,7 @@ def prefix_count(
 
     Keys compare null-safely, so NULL keys form one group.
     """
-    b = buckets or equal_width_buckets(df, order_col)
+    b = buckets or balanced_buckets(df, order_col)
     base = df.withColumn("_bucket", b.of(F.col(order_col))).withColumn("_flag", F.coalesce(flag, F.lit(False)).cast("long"))
     per = base.groupBy(*keys, "_bucket").agg(F.sum("_flag").alias("_n"))
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -125,7 +132,7 @@ def latest_before(
     ``value`` must be a struct whose first field is the order column, so the
     maximum struct is the latest one.
     """
-    b = buckets or equal_width_buckets(df, order_col)
+    b = buckets or balanced_buckets(df, order_col)
     base = df.withColumn("_bucket", b.of(F.col(order_col))).withColumn("_v", value)
     per = base.groupBy(*keys, "_bucket").agg(F.max("_v").alias("_m"))
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

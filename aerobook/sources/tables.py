@@ -7,13 +7,14 @@ query uses reach the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aerobook.schema import SCHEMAS, TABLES
 
 
+STARTS_EMPTY = ("discounts", "audit_log")
+
+
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
@@ -33,10 +34,10 @@ def table_exists(spark: SparkSession, location: str, name: str) -> bool:
 class Tables:
     """The booking model as a bundle of lazily read DataFrames.
 
-    ``db.flights`` reads ``flights`` on first use. Tables of the model that
-    are missing at the location (discounts and audit_log usually are) come
-    back empty with their declared schema. Any table can be replaced with
-    ``db.with_table(name, df)``.
+    ``db.flights`` reads ``flights`` on first use. ``discounts`` and
+    ``audit_log`` start without rows and so come back empty while they are
+    missing; any other missing table is an error. Any table can be replaced
+    with ``db.with_table(name, df)``.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, frames=None):
@@ -53,7 +54,7 @@ class Tables:
         if name not in self._frames:
             if self.location is not None and table_exists(self.spark, self.location, name):
                 self._frames[name] = read_table(self.spark, self.location, name)
-            elif name in SCHEMAS:
+            elif name in SCHEMAS and (self.location is None or name in STARTS_EMPTY):
                 self._frames[name] = self.spark.createDataFrame([], SCHEMAS[name])
             else:
                 raise KeyError(f"table {name!r} not found at {self.location!r}")
@@ -70,13 +71,3 @@ class Tables:
 
 def load_tables(spark: SparkSession, location: str) -> Tables:
     return Tables(spark, location)
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so a path can be handed to Python file APIs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def parent_and_name(path: str) -> tuple[str, str]:
-    path = path.rstrip("/")
-    return os.path.dirname(path), os.path.basename(path)

@@ -3,15 +3,14 @@
 Each micro-batch applies its changes with the batch operator, starting from
 the snapshot the previous committed batch wrote, and numbers its audit rows
 after the ones already logged. The airport ids that flights use (which may
-not be deleted) are computed once, at the first batch. Changes are expected in seq order apart from
-redeliveries; a redelivered seq at or below the last one applied is
-skipped, and late ``changed_at`` values never drop a change.
+not be deleted) are computed once, at the first batch. A seq that an earlier
+batch handled is a redelivery and is skipped. A change that arrives late is
+applied when it arrives, to the airports as they are then.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerobook.operators import audit
@@ -19,7 +18,7 @@ from aerobook.schema import SCHEMAS, relaxed
 from aerobook.sources.tables import Tables
 from aerobook.streaming import state
 
-PROGRESS_SCHEMA = "last_seq bigint, audit_count bigint"
+PROGRESS_SCHEMA = "audit_count bigint"
 AUDIT_SCHEMA = relaxed(SCHEMAS["audit_log"])
 AIRPORTS_SCHEMA = relaxed(SCHEMAS["airports"])
 
@@ -28,14 +27,13 @@ def apply_batch(spark: SparkSession, db: Tables, out: str, batch: DataFrame, bat
     prev, progress = state.read_progress(spark, out, batch_id)
     if prev is None:
         audit.airports_in_use(db.flights).write.mode("overwrite").parquet(f"{out}/base/in_use")
-        snapshot, last_seq, logged = db.airports, None, 0
+        snapshot, logged = db.airports, 0
     else:
         snapshot = spark.read.parquet(state.batch_path(out, "snapshot", prev))
-        last_seq, logged = progress["last_seq"], progress["audit_count"]
-    changes = batch if last_seq is None else batch.where(F.col("seq") > F.lit(last_seq))
-    changes = changes.persist()
+        logged = progress["audit_count"]
+    changes = state.not_yet_seen(batch, out, "handled", "seq bigint", "seq", batch_id).persist()
     try:
-        top = changes.agg(F.max("seq")).first()[0]
+        state.write_batch(changes.select("seq").distinct(), out, "handled", batch_id)
         new_snapshot, log, rejected = audit.apply_changes(
             db.with_table("airports", snapshot),
             changes,
@@ -46,13 +44,7 @@ def apply_batch(spark: SparkSession, db: Tables, out: str, batch: DataFrame, bat
         state.write_batch(rejected, out, "rejected", batch_id)
         state.write_batch(new_snapshot, out, "snapshot", batch_id)
         written = spark.read.parquet(state.batch_path(out, "audit", batch_id)).count()
-        state.commit(
-            spark,
-            out,
-            batch_id,
-            {"last_seq": top if top is not None else last_seq, "audit_count": logged + written},
-            PROGRESS_SCHEMA,
-        )
+        state.commit(spark, out, batch_id, {"audit_count": logged + written}, PROGRESS_SCHEMA)
     finally:
         changes.unpersist()
 

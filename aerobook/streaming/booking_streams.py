@@ -2,13 +2,13 @@
 
 Both streams decide each micro-batch with the batch operator. The state a
 batch needs from earlier ones is the tickets they created, which each batch
-appends to its own folder, plus the last request id and the next ticket id
-in a progress row. Requests arrive in request_id order apart from
-redeliveries, so a request id at or below the last one decided is a copy
-and is skipped: a decision, once written, never changes.
+appends to its own folder, the ids already decided, and the next ticket id
+in a progress row. A request whose id was decided before is a redelivery and
+is skipped: a decision, once written, never changes. A request that arrives
+late is decided when it arrives, after those that were there first.
 
-Deciding batch by batch equals deciding the whole table at once: flights
-only fill up, so anything an earlier batch refused as full stays full, and
+Where requests arrive in request_id order, deciding batch by batch equals
+deciding the whole table at once: flights only fill up, so anything an earlier batch refused as full stays full, and
 every seat it accepted is among the tickets the next batch sees. The stored
 tickets are summarized once (sold per flight, held seats) at the first
 batch; later batches add only the tickets the stream itself created.
@@ -25,7 +25,7 @@ from aerobook.schema import SCHEMAS, relaxed
 from aerobook.sources.tables import Tables
 from aerobook.streaming import state
 
-PROGRESS_SCHEMA = "last_request_id bigint, next_ticket_id bigint"
+PROGRESS_SCHEMA = "next_ticket_id bigint"
 TICKETS_SCHEMA = relaxed(SCHEMAS["tickets"])
 DECISIONS_SCHEMA = (
     "request_id bigint, status string, ticket_id bigint, message string, flight_id bigint, "
@@ -37,16 +37,11 @@ BOOKINGS_SCHEMA = (
 )
 
 
-def _prior(spark: SparkSession, db: Tables, out: str, batch_id: int):
+def _next_ticket_id(spark: SparkSession, db: Tables, out: str, batch_id: int) -> int:
     prev, progress = state.read_progress(spark, out, batch_id)
     if prev is None:
-        first_id = db.tickets.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
-        return None, int(first_id)
-    return progress["last_request_id"], progress["next_ticket_id"]
-
-
-def _fresh(batch: DataFrame, last_request_id):
-    return batch if last_request_id is None else batch.where(F.col("request_id") > F.lit(last_request_id))
+        return int(db.tickets.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0])
+    return progress["next_ticket_id"]
 
 
 def _base_summary(spark: SparkSession, db: Tables, out: str, first_batch: bool) -> booking.TicketSummary:
@@ -62,8 +57,8 @@ def _base_summary(spark: SparkSession, db: Tables, out: str, first_batch: bool)
 
 def reserve_batch(spark: SparkSession, db: Tables, out: str, batch: DataFrame, batch_id: int) -> None:
     prev, _ = state.read_progress(spark, out, batch_id)
-    last, next_id = _prior(spark, db, out, batch_id)
-    requests = _fresh(batch, last).persist()
+    next_id = _next_ticket_id(spark, db, out, batch_id)
+    requests = state.not_yet_seen(batch, out, "decisions", DECISIONS_SCHEMA, "request_id", batch_id).persist()
     try:
         earlier = state.read_committed(spark, out, "tickets", TICKETS_SCHEMA, upto=batch_id)
         summary = booking.add_tickets(_base_summary(spark, db, out, prev is None), earlier, next_id)
@@ -72,40 +67,22 @@ def reserve_batch(spark: SparkSession, db: Tables, out: str, batch: DataFrame, b
         stored = spark.read.parquet(state.batch_path(out, "decisions", batch_id))
         new = booking.accepted_tickets(stored)
         state.write_batch(new, out, "tickets", batch_id)
-        top = stored.agg(F.max("request_id"), F.max("ticket_id")).first()
-        state.commit(
-            spark,
-            out,
-            batch_id,
-            {
-                "last_request_id": top[0] if top[0] is not None else last,
-                "next_ticket_id": top[1] + 1 if top[1] is not None else next_id,
-            },
-            PROGRESS_SCHEMA,
-        )
+        top = stored.agg(F.max("ticket_id")).first()[0]
+        state.commit(spark, out, batch_id, {"next_ticket_id": next_id if top is None else top + 1}, PROGRESS_SCHEMA)
     finally:
         requests.unpersist()
 
 
 def book_batch(spark: SparkSession, db: Tables, out: str, batch: DataFrame, batch_id: int, seed: int) -> None:
-    last, next_id = _prior(spark, db, out, batch_id)
-    requests = _fresh(batch, last).persist()
+    next_id = _next_ticket_id(spark, db, out, batch_id)
+    requests = state.not_yet_seen(batch, out, "bookings", BOOKINGS_SCHEMA, "request_id", batch_id).persist()
     try:
         bookings, _ = booking.book_tickets(db, requests, seed=seed, start=next_id)
         state.write_batch(bookings, out, "bookings", batch_id)
         stored = spark.read.parquet(state.batch_path(out, "bookings", batch_id))
         state.write_batch(booking.accepted_tickets(stored), out, "tickets", batch_id)
-        top = stored.agg(F.max("request_id"), F.max("ticket_id")).first()
-        state.commit(
-            spark,
-            out,
-            batch_id,
-            {
-                "last_request_id": top[0] if top[0] is not None else last,
-                "next_ticket_id": top[1] + 1 if top[1] is not None else next_id,
-            },
-            PROGRESS_SCHEMA,
-        )
+        top = stored.agg(F.max("ticket_id")).first()[0]
+        state.commit(spark, out, batch_id, {"next_ticket_id": next_id if top is None else top + 1}, PROGRESS_SCHEMA)
     finally:
         requests.unpersist()
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerobook.operators import audit, booking
-from aerobook.plans.ordered import consecutive_ids, equal_width_buckets, latest_before, prefix_count
+from aerobook.plans.ordered import consecutive_ids, balanced_buckets, latest_before, prefix_count
 from aerobook.sources.tables import load_tables
 from tests.models import apply_one_at_a_time, reserve_one_at_a_time
 
@@ -24,8 +24,8 @@ def _rows(df):
 def test_reserve_seats_small_buckets(spark, data_root, folder):
     db = load_tables(spark, f"{data_root}/{folder}")
     req = booking.distinct_requests(db.booking_requests.select("request_id", "flight_id", "passenger_id", "seat_number", "price"))
-    buckets = equal_width_buckets(req, "request_id", rows_per_bucket=97)
-    assert buckets.count // 97 > 10
+    buckets = balanced_buckets(req, "request_id", rows_per_bucket=97)
+    assert len(buckets.cuts) > 10
     decisions, _ = booking.reserve_seats(db, buckets=buckets)
     got = {r["request_id"]: (r["status"], r["ticket_id"]) for r in decisions.collect()}
     want = reserve_one_at_a_time(
@@ -43,7 +43,7 @@ def test_reserve_seats_hot_flight(spark, data_root):
     )
     db = db.with_table("booking_requests", requests)
     req = booking.distinct_requests(requests.select("request_id", "flight_id", "passenger_id", "seat_number", "price"))
-    decisions, _ = booking.reserve_seats(db, buckets=equal_width_buckets(req, "request_id", rows_per_bucket=50))
+    decisions, _ = booking.reserve_seats(db, buckets=balanced_buckets(req, "request_id", rows_per_bucket=50))
     got = {r["request_id"]: (r["status"], r["ticket_id"]) for r in decisions.collect()}
     want = reserve_one_at_a_time(
         _rows(requests), _rows(db.tickets), _rows(db.flights), _rows(db.planes), _rows(db.passengers)
@@ -54,7 +54,7 @@ def test_reserve_seats_hot_flight(spark, data_root):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_apply_changes_small_buckets(spark, data_root, folder):
     db = load_tables(spark, f"{data_root}/{folder}")
-    buckets = equal_width_buckets(db.airport_changes, "seq", rows_per_bucket=23)
+    buckets = balanced_buckets(db.airport_changes, "seq", rows_per_bucket=23)
     snapshot, log, _ = audit.apply_changes(db, buckets=buckets)
     want_snap, want_log = apply_one_at_a_time(_rows(db.airport_changes), _rows(db.airports), _rows(db.flights))
 
@@ -69,7 +69,7 @@ def test_apply_changes_small_buckets(spark, data_root, folder):
 def test_scan_helpers_against_brute_force(spark):
     rows = [(k if k is not None else None, o, (o * 7) % 5 == 0) for o in range(1, 400) for k in [o % 4 if o % 11 else None]]
     df = spark.createDataFrame(rows, "k bigint, o bigint, flag boolean")
-    b = equal_width_buckets(df, "o", rows_per_bucket=13)
+    b = balanced_buckets(df, "o", rows_per_bucket=13)
     counted = {r["o"]: r["n"] for r in prefix_count(df, ["k"], "o", F.col("flag"), "n", b).collect()}
     latest = {
         r["o"]: (r["last"]["o"] if r["last"] else None)
@@ -81,3 +81,12 @@ def test_scan_helpers_against_brute_force(spark):
         assert latest[o] == (max(x[1] for x in earlier) if earlier else None)
     ids = consecutive_ids(df.where(F.col("o") % 3 != 0), "o", "new_id", start=10, buckets=b).collect()
     assert sorted((r["o"], r["new_id"]) for r in ids) == [(o, 10 + i) for i, o in enumerate(sorted(o for _, o, _ in rows if o % 3))]
+
+
+def test_one_outlying_key_leaves_the_buckets_balanced(spark):
+    df = spark.range(2_000).select(F.when(F.col("id") == 1_999, 10**15).otherwise(F.col("id")).alias("o"))
+    buckets = balanced_buckets(df, "o", rows_per_bucket=100)
+    sizes = [r["count"] for r in df.groupBy(buckets.of(F.col("o")).alias("b")).count().collect()]
+    assert max(sizes) < 250
+    numbered = consecutive_ids(df, "o", "n", buckets=buckets).orderBy("o").collect()
+    assert [r.n for r in numbered] == list(range(1, 2_001))

@@ -47,11 +47,8 @@ def test_lookups_push_filters_and_prune_columns(spark, sf001):
     assert "ReadSchema: struct<airline_id:bigint>" in plan
 
 
-def test_itinerary_shuffles_tickets_once_without_broadcast(spark, sf01):
-    db = load_tables(spark, sf01)
-    small = search.passenger_itinerary(db)
-    large = search.passenger_itinerary(db, max_broadcast_rows=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
-    plan = _plan(search.passenger_itinerary(db, max_broadcast_rows=0))
-    ticket_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(flight_id" in line]
-    assert len(ticket_exchanges) == 2  # tickets and flights, both on flight_id; the dedupe reuses it
+def test_itinerary_needs_no_flight_together_after_the_join(spark, sf001):
+    """An aggregate above the join would keep adaptive execution from splitting a popular flight."""
+    plan = _plan(search.passenger_itinerary(load_tables(spark, sf001)))
+    assert "Join" in plan
+    assert "HashAggregate" not in plan[: plan.index("Join")]

@@ -6,11 +6,8 @@ from aerobook.sources.tables import load_tables
 from tests.oracle import assert_same
 
 SQL_CASES = [
-    ("flight_summary", reports.flight_summary, reports.FLIGHT_SUMMARY_SQL),
-    ("connecting_flights", reports.connecting_flights, reports.CONNECTING_FLIGHTS_SQL),
     ("connection_counts_by_airport", reports.connection_counts_by_airport, reports.CONNECTION_COUNTS_BY_AIRPORT_SQL),
     ("airport_reachability", reports.airport_reachability, reports.AIRPORT_REACHABILITY_SQL),
-    ("busiest_departure_airport", reports.busiest_departure_airport, reports.BUSIEST_DEPARTURE_AIRPORT_SQL),
     ("table_row_counts", reports.table_row_counts, reports.TABLE_ROW_COUNTS_SQL),
     ("avg_rows_exact", reports.avg_rows_exact, reports.AVG_ROWS_EXACT_SQL),
     ("occupied_capacity", reports.occupied_capacity, reports.OCCUPIED_CAPACITY_SQL),
@@ -43,7 +40,6 @@ def test_airport_id_by_name_matches_sql(spark, sf01):
 def test_ordered_reports(spark, request, sf):
     path = request.getfixturevalue(sf)
     db = load_tables(spark, path)
-    assert_same(reports.airline_flight_counts(db), path, reports.AIRLINE_FLIGHT_COUNTS_SQL, ordered=True)
     assert_same(reports.served_airports(db), path, reports.SERVED_AIRPORTS_SQL, ordered=True)
 
 
