@@ -22,6 +22,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerobook.llm.texts import parts_of, prefer_small_batches
+
 #: Text that gives one bucket; its packed strings take about three times as much.
 BUCKET_BYTES = 8_000_000
 #: Text that is packed at a time.
@@ -120,18 +122,6 @@ class Strings:
         return Strings(texts, *(np.concatenate(c) for c in zip(*columns, strict=True)))
 
 
-def parts_of(texts: list[bytes], size: int) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that have about ``size`` bytes together."""
-    start = held = 0
-    for i, text in enumerate(texts):
-        held += len(text)
-        if held >= size:
-            yield start, i + 1
-            start, held = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def _parcels(cut: Callable, merge: Callable, buckets: int) -> Callable:
     """Rows (id, text hash, text) become rows (bucket, parcel)."""
 
@@ -140,9 +130,10 @@ def _parcels(cut: Callable, merge: Callable, buckets: int) -> Callable:
         for batch in batches:
             ids, hashes = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             whole = batch.column(2).to_pylist()
-            for a, b in parts_of(whole, PART_BYTES):
+            sizes = list(map(len, whole))
+            for a, b in parts_of(sizes, PART_BYTES):
                 found = []
-                for c, d in parts_of(whole[a:b], HASHED_BYTES):
+                for c, d in parts_of(sizes[a:b], HASHED_BYTES):
                     texts, doc, *rest = cut(whole[a + c : a + d])
                     found.append((texts, doc + (a + c), *rest))
                 texts = [t for f in found for t in f[0]]
@@ -195,6 +186,7 @@ def repeated_spans(docs: DataFrame, cut: Callable, merge: Callable, judge: Calla
     ``merge`` settles what repeats within one batch before anything is sent, ``judge``
     finds the repeated windows of a bucket.
     """
+    prefer_small_batches(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
     parcels = docs.select("id", "text_hash", "text").mapInArrow(_parcels(cut, merge, buckets), "bucket long, parcel binary")

@@ -11,7 +11,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructField, StructType
 FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
+#: Text that is handed to an operator at a time, so that its results stay small beside the batch.
+PART_BYTES = 4_000_000
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -29,6 +32,29 @@ def folded_words(text: bytes) -> list[bytes]:
     return text.translate(FOLD).split()
 
 
+#: Rows in an Arrow batch at most: texts are long, and a batch is held several times while it is worked on.
+BATCH_ROWS = 2_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lowers the session's batch size to ``BATCH_ROWS``; a lower setting stays."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+
+
+def parts_of(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that have about ``most`` bytes together."""
+    start = held = 0
+    for i, size in enumerate(sizes):
+        held += size
+        if held >= most:
+            yield start, i + 1
+            start, held = i + 1, 0
+    if start < len(sizes):
+        yield start, len(sizes)
+
+
 def map_texts(
     df: DataFrame,
     text: str,
@@ -43,6 +69,7 @@ def map_texts(
     exactly one row. The result has the columns ``row`` (a struct of ``keep``)
     and ``made`` (a struct of ``fields``), so no name can clash.
     """
+    prefer_small_batches(df.sparkSession)
     source = df.select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
         F.coalesce(F.col(f"`{text}`").cast("binary"), F.lit(b"")).alias("text"),
@@ -53,12 +80,14 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
-        for batch in batches:
-            columns = work(batch.column(1).to_pylist())
-            arrays = [pa.array(values, type=kind) for values, kind in zip(columns, types, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.StructArray.from_arrays(arrays, names=names)], names=["row", "made"]
-            )
+        for whole in batches:
+            for start, end in parts_of(pc.binary_length(whole.column(1)).to_pylist(), PART_BYTES):
+                batch = whole.slice(start, end - start)
+                columns = work(batch.column(1).to_pylist())
+                arrays = [pa.array(values, type=kind) for values, kind in zip(columns, types, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.StructArray.from_arrays(arrays, names=names)], names=["row", "made"]
+                )
 
     schema = StructType([source.schema["row"], StructField("made", made, False)])
     return source.mapInArrow(run, schema)
