@@ -134,8 +134,9 @@ def fit_cutoffs(
         labelled.where(F.col("good"))
         .select(F.coalesce("stratum", F.lit("")).alias("stratum"), "made", (F.crc32(F.col("id").cast("string")) % 2).alias("part"))
     )
+    # Exact percentiles do not depend on the partitioning; rounding leaves them few distinct values to hold.
     typical = good.where("part = 0").groupBy("stratum").agg(
-        *[F.percentile_approx(F.col("made")[s], [0.5, 0.99], 10_000).alias(s) for s in SIGNALS]
+        *[F.percentile(F.round(F.col("made")[s], 4), [0.5, 0.99]).alias(s) for s in SIGNALS]
     )
     found = typical.limit(MAX_STRATA + 1).collect()
     if len(found) > MAX_STRATA:

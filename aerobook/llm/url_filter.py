@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Labelled URLs that the trees are trained from at most; which ones follows from a hash of the URL.
 MAX_LABELLED = 50_000
-#: Host suffixes whose share of blocked URLs is kept at most: those with the most labelled URLs.
-MAX_SUFFIXES = 10_000
+#: Host suffixes are counted in so many slots by their hash, so all take part and the statistics keep their size;
+#: suffixes in one slot share its statistics.
+SUFFIX_SLOTS = 4096
 #: Labelled URLs that a suffix needs before its own share outweighs the overall one.
 PRIOR = 20.0
 FEATURES = ("length", "host_length", "labels", "depth", "digits", "entropy", "parameters", "top_share", "domain_share")
@@ -81,22 +82,22 @@ def _form(url: Column, host: Column, path: Column) -> dict[str, Column]:
     }
 
 
+def _slot(host: Column, labels: int) -> Column:
+    """The slot of the host's last ``labels`` labels."""
+    return F.pmod(F.xxhash64(F.substring_index(host, ".", -labels)), F.lit(SUFFIX_SLOTS)).cast("int")
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """Trained trees with the share of blocked URLs of each known suffix."""
+    """Trained trees with the share of blocked URLs in each slot of host suffixes."""
 
     trees: GBTClassificationModel | None
-    shares: dict[str, float]
+    shares: list[float]
     overall: float
 
     def features(self, url: Column, host: Column, path: Column) -> dict[str, Column]:
-        known = F.create_map(*[F.lit(x) for item in self.shares.items() for x in item]) if self.shares else None
-
-        def share(labels: int) -> Column:
-            suffix = F.substring_index(host, ".", -labels)
-            return F.coalesce(known[suffix], F.lit(self.overall)) if known is not None else F.lit(self.overall)
-
-        return _form(url, host, path) | {"top_share": share(1), "domain_share": share(2)}
+        shares = F.split(F.lit(" ".join(f"{s:.4f}" for s in self.shares)), " ").cast("array<double>")
+        return _form(url, host, path) | {"top_share": shares[_slot(host, 1)], "domain_share": shares[_slot(host, 2)]}
 
     def score(self, pages: DataFrame, url: str, host: str, path: str) -> DataFrame:
         """``pages`` with ``blocked_chance``; the overall share where no trees could be trained."""
@@ -123,13 +124,13 @@ def train(labelled: DataFrame, seed: int = 7) -> UrlModel:
     marks = labelled.where("blocked is not null").select("url", "host", "path", F.col("blocked").cast("double").alias("label"))
     n, overall = marks.agg(F.count("label"), F.avg("label")).first()
     if not n or overall in (0.0, 1.0):
-        return UrlModel(None, {}, 0.5 if overall is None else overall)
-    suffixes = F.explode(F.array_distinct(F.array(*[F.substring_index("host", ".", -k) for k in (1, 2)]))).alias("suffix")
-    shares = (
-        marks.select(suffixes, "label").groupBy("suffix").agg(F.count("label").alias("n"), F.sum("label").alias("blocked"))
-        .orderBy(F.desc("n"), "suffix").limit(MAX_SUFFIXES).collect()
-    )
-    model = UrlModel(None, {r.suffix: (r.blocked + PRIOR * overall) / (r.n + PRIOR) for r in shares}, overall)
+        return UrlModel(None, [], 0.5 if overall is None else overall)
+    slots = F.explode(F.array_distinct(F.array(*[_slot(F.col("host"), k) for k in (1, 2)]))).alias("slot")
+    counted = marks.select(slots, "label").groupBy("slot").agg(F.count("label").alias("n"), F.sum("label").alias("blocked"))
+    shares = [overall] * SUFFIX_SLOTS
+    for r in counted.collect():
+        shares[r.slot] = (r.blocked + PRIOR * overall) / (r.n + PRIOR)
+    model = UrlModel(None, shares, overall)
     sample = marks.orderBy(F.xxhash64("url"), "url").limit(MAX_LABELLED)
     made = model.features(F.col("url"), F.col("host"), F.col("path"))
     rows = sample.select("label", *[made[f].cast("double").alias(f"feature_{f}") for f in FEATURES])
