@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from aerobook.operators import audit, booking, integrity, load, reports, search
-from aerobook.session import new_run_location
+from aerobook.session import new_run_location, output_root
 from aerobook.sources import catalog, csv
 from aerobook.sources.tables import Tables, load_tables, read_table, table_path
 
@@ -204,15 +204,21 @@ def load_airline_tables(spark, tables_dir):
     return load.load_airline_tables(_db(spark, tables_dir), out)
 
 
-def create_tables(spark, tables_dir):
-    """Create the nine empty tables in a new location and report their declared schemas.
+def quarantine_summary(spark, tables_dir):
+    """How many rows the validated load rejects per table and rule; each load's counts are added to a lasting history."""
+    db = _db(spark, tables_dir)
+    out = new_run_location(spark, "quarantine_summary")
+    counts = load.quarantine_summary(load.load_airline_tables(db, out), db)
+    counts.write.parquet(f"{out}/summary.parquet")
+    stored = spark.read.parquet(f"{out}/summary.parquet")
+    marked = stored.withColumn("load", F.lit(out)).withColumn("loaded_at", F.current_timestamp())
+    marked.write.mode("append").parquet(table_path(output_root(spark), "quarantine_history"))
+    return stored
+
 
-    The given tables are only looked up, never copied: a location that
-    already holds a table keeps it (see ``catalog.create_tables``).
-    """
-    out = new_run_location(spark, "create_tables")
-    _db(spark, tables_dir).table("airports")
-    return catalog.create_tables(spark, out)
+def create_tables(spark, tables_dir):
+    """Create those of the nine tables that the given folder lacks, in a new location, and report all declared schemas."""
+    return catalog.create_tables(spark, new_run_location(spark, "create_tables"), given=tables_dir)
 
 
 # Ids ---------------------------------------------------------------------
@@ -230,7 +236,7 @@ def assign_ids(spark, tables_dir):
 
 
 def reserve_seats(spark, tables_dir):
-    """Decide every booking request; accepted tickets are appended to a run copy of tickets."""
+    """Decide every booking request; accepted tickets are kept as rows appended to tickets (see ``load_tables``)."""
     db = _db(spark, tables_dir)
     decisions, _ = booking.reserve_seats(db)
     out = new_run_location(spark, "reserve_seats")
@@ -248,17 +254,27 @@ def availability_after_reservations(spark, tables_dir):
     return booking.availability_after_reservations(db, spark.read.parquet(table_path(out, "new_tickets")))
 
 
-def book_tickets(spark, tables_dir):
-    """Web booking of every request; booked tickets are appended to a run copy of tickets."""
-    db = _db(spark, tables_dir)
-    bookings, _ = booking.book_tickets(db, seed=0)
-    out = new_run_location(spark, "book_tickets")
+def _book(spark, tables_dir, job):
+    bookings, _ = booking.book_tickets(_db(spark, tables_dir), seed=0)
+    out = new_run_location(spark, job)
     bookings.write.parquet(f"{out}/bookings.parquet")
     stored = spark.read.parquet(f"{out}/bookings.parquet")
     catalog.write_appended(booking.accepted_tickets(stored), out, "tickets")
+    return out, stored
+
+
+def book_tickets(spark, tables_dir):
+    """Web booking of every request; booked tickets are kept as rows appended to tickets (see ``load_tables``)."""
+    _, stored = _book(spark, tables_dir, "book_tickets")
     return stored.select("request_id", "status", "ticket_id", "seat_number", "price")
 
 
+def itinerary_after_bookings(spark, tables_dir):
+    """Book every web request, then list all passengers' tickets, stored and new."""
+    out, _ = _book(spark, tables_dir, "itinerary_after_bookings")
+    return search.passenger_itinerary(load_tables(spark, tables_dir, appended=(out,)))
+
+
 def generate_discounts(spark, tables_dir):
     db = _db(spark, tables_dir)
     out = new_run_location(spark, "generate_discounts")
@@ -267,14 +283,14 @@ def generate_discounts(spark, tables_dir):
 
 
 def append_rows(spark, tables_dir):
-    """Append the tickets accepted by seat reservation to the tickets table, constraints enforced."""
+    """The tickets table with those accepted by seat reservation appended, constraints enforced."""
     db = _db(spark, tables_dir)
     _, new_tickets = booking.reserve_seats(db)
     out = new_run_location(spark, "append_rows")
     new_tickets.write.parquet(f"{out}/staged.parquet")
     rows = catalog.append_rows(db, "tickets", spark.read.parquet(f"{out}/staged.parquet"))
     catalog.write_appended(rows, out, "tickets")
-    return read_table(spark, out, "tickets")
+    return load_tables(spark, tables_dir, appended=(out,)).tickets
 
 
 # Airport changes -----------------------------------------------------------
@@ -459,9 +475,9 @@ def generate_airline_data(spark, tables_dir):
     """A complete default-size data set written as CSV files to a new run folder."""
     from aerobook.operators import generate
 
-    _db(spark, tables_dir).table("airports")
+    columns = {name: _columns_of(spark, tables_dir, name) for name in generate.GENERATED_TABLES}
     out = new_run_location(spark, "generate_airline_data")
-    return generate.generate_airline_data(spark, out, seed=0)
+    return generate.generate_airline_data(spark, out, seed=0, columns=columns)
 
 
 def overbooked_flights(spark, tables_dir):

@@ -186,16 +186,20 @@ def generate_airline_data(
     n_flights: int = 1000,
     n_passengers: int = 5000,
     seed: int = 0,
+    columns: dict[str, list[str]] | None = None,
+    staged: str | None = None,
 ) -> DataFrame:
-    """Generate the seven tables parents first and write each as CSV under ``location``.
+    """Generate the seven tables parents first and write each as CSV under ``location``, overwriting.
 
-    Each table is also staged as Parquet so its children read the written
-    rows, not a recomputation. Returns (table_name, row_count).
+    ``columns`` gives the column order of a table's file. Each table is also
+    staged as Parquet in the new folder ``staged`` (default: one of this run),
+    so its children read the written rows, not a recomputation. Returns (table_name, row_count).
     """
+    from aerobook.session import new_run_location
     from aerobook.sources.csv import write_csv
     from aerobook.sources.tables import read_table, table_path
 
-    staged = f"{location.rstrip('/')}/staged"
+    staged = staged or new_run_location(spark, "generated_tables")
     db = Tables(spark, staged)
     makers = {
         "airports": lambda: gen_airports(spark, n_airports, seed),
@@ -211,6 +215,6 @@ def generate_airline_data(
         makers[name]().write.parquet(table_path(staged, name))
         table = read_table(spark, staged, name)
         db = Tables(spark, staged)
-        write_csv(table, f"{location.rstrip('/')}/{name}.csv")
+        write_csv(table, f"{location.rstrip('/')}/{name}.csv", columns=(columns or {}).get(name))
         counts.append((name, table.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

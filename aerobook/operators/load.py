@@ -153,3 +153,19 @@ def _quarantine_sql() -> str:
 
 
 LOAD_QUARANTINE_SQL = _quarantine_sql()
+
+
+def quarantine_summary(quarantine: DataFrame, db: Tables) -> DataFrame:
+    """(table_name, rule, rejected_rows, table_rows): distinct ids that break each rule, and all distinct ids of the table.
+
+    A row that breaks a rule in several columns counts once; rules that reject nothing are absent.
+    """
+    rejected = quarantine.select("table_name", "rule", "id").distinct().groupBy("table_name", "rule")
+    ids = None
+    for table in LOADED_TABLES:
+        held = db.table(table).select(F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"))
+        ids = held if ids is None else ids.unionByName(held)
+    sizes = ids.distinct().groupBy("table_name").agg(F.count(F.lit(1)).alias("table_rows"))
+    return rejected.agg(F.count(F.lit(1)).alias("rejected_rows")).join(sizes, "table_name").select(
+        "table_name", "rule", "rejected_rows", "table_rows"
+    )

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerobook.operators import integrity
+from aerobook.plans.materialize import materialize
 from aerobook.plans.ordered import consecutive_ids
 from aerobook.schema import FOREIGN_KEYS, SCHEMAS, TABLES, type_name
-from aerobook.sources.tables import Tables, read_table, table_exists, table_path
+from aerobook.sources.tables import Tables, table_exists, table_path
 
 
 def declared_columns(spark: SparkSession) -> DataFrame:
@@ -23,19 +24,27 @@ def declared_columns(spark: SparkSession) -> DataFrame:
     )
 
 
-def create_tables(spark: SparkSession, location: str) -> DataFrame:
+def create_tables(spark: SparkSession, location: str, given: str | None = None) -> DataFrame:
     """Create each of the nine tables that is missing at ``location`` with zero rows.
 
-    Existing tables are left as they are. Returns the declared schemas.
+    Existing tables are left as they are, and so are those of ``given``, a
+    read-only folder that the location adds to. Returns the declared schemas.
     """
     for table in TABLES:
-        if not table_exists(spark, location, table):
+        if not any(table_exists(spark, place, table) for place in (location, given) if place):
             spark.createDataFrame([], SCHEMAS[table]).write.mode("errorifexists").parquet(table_path(location, table))
     return declared_columns(spark)
 
 
 class ConstraintViolation(ValueError):
-    """Rows given to append_rows break a constraint of the target table."""
+    """Rows given to append_rows break a constraint of the target table.
+
+    ``violations`` has all of them as (id, rule, column_name); the message names the first few.
+    """
+
+    def __init__(self, message: str, violations: DataFrame | None = None):
+        super().__init__(message)
+        self.violations = violations
 
 
 def _conform(spark: SparkSession, table: str, rows: DataFrame, by_position: bool, existing: DataFrame) -> DataFrame:
@@ -50,7 +59,9 @@ def _conform(spark: SparkSession, table: str, rows: DataFrame, by_position: bool
         raise ConstraintViolation(f"{table} has no columns {sorted(unknown)}")
     if "id" not in rows.columns:
         start = existing.select((F.coalesce(F.max("id"), F.lit(0)) + 1).cast("bigint")).scalar()
-        rows = consecutive_ids(rows.withColumn("_order", F.monotonically_increasing_id()), "_order", "id", start=start)
+        # Stored once, so that the ids that are checked are the ids that are written.
+        ordered = materialize(rows.withColumn("_order", F.monotonically_increasing_id()))
+        rows = consecutive_ids(ordered, "_order", "id", start=start)
     cols = []
     unparsed = []
     for f in schema.fields:
@@ -108,16 +119,11 @@ def append_rows(db: Tables, table: str, rows: DataFrame, by_position: bool = Fal
         found = found.unionByName(p)
     sample = found.limit(5).collect()
     if sample:
-        raise ConstraintViolation(f"{table}: " + "; ".join(f"id {r['id']} {r['rule']} {r['column_name']}" for r in sample))
+        first = "; ".join(f"id {r['id']} {r['rule']} {r['column_name']}" for r in sample)
+        raise ConstraintViolation(f"{table}: {found.count()} violations, such as {first}", found)
     return new
 
 
 def write_appended(df: DataFrame, location: str, table: str) -> None:
     """Append checked rows to the stored table."""
     df.write.mode("append").parquet(table_path(location, table))
-
-
-def read_or_empty(spark: SparkSession, location: str, table: str) -> DataFrame:
-    if table_exists(spark, location, table):
-        return read_table(spark, location, table)
-    return spark.createDataFrame([], SCHEMAS[table])

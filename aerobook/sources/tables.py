@@ -38,11 +38,16 @@ class Tables:
     ``audit_log`` start without rows and so come back empty while they are
     missing; any other missing table is an error. Any table can be replaced
     with ``db.with_table(name, df)``.
+
+    ``appended`` names folders with rows that jobs added to the tables, such
+    as new tickets: each table is read with its rows from all of them, and
+    nothing stored is copied.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, frames=None):
+    def __init__(self, spark: SparkSession, location: str | None = None, frames=None, appended: tuple[str, ...] = ()):
         self.spark = spark
         self.location = location
+        self.appended = tuple(appended)
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -58,16 +63,19 @@ class Tables:
                 self._frames[name] = self.spark.createDataFrame([], SCHEMAS[name])
             else:
                 raise KeyError(f"table {name!r} not found at {self.location!r}")
+            for folder in self.appended:
+                if table_exists(self.spark, folder, name):
+                    self._frames[name] = self._frames[name].unionByName(read_table(self.spark, folder, name))
         return self._frames[name]
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         frames = dict(self._frames)
         frames[name] = df
-        return Tables(self.spark, self.location, frames)
+        return Tables(self.spark, self.location, frames, self.appended)
 
     def names(self) -> tuple[str, ...]:
         return TABLES
 
 
-def load_tables(spark: SparkSession, location: str) -> Tables:
-    return Tables(spark, location)
+def load_tables(spark: SparkSession, location: str, appended: tuple[str, ...] = ()) -> Tables:
+    return Tables(spark, location, appended=appended)

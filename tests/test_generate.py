@@ -59,7 +59,7 @@ def test_generated_set_passes_every_check(spark, scratch):
     import tempfile
 
     out = tempfile.mkdtemp(prefix="gen-", dir=scratch)
-    counts = {r["table_name"]: r["row_count"] for r in generate.generate_airline_data(spark, out, 6, 4, 5, 20, 300, seed=9).collect()}
+    counts = {r["table_name"]: r["row_count"] for r in generate.generate_airline_data(spark, out, 6, 4, 5, 20, 300, seed=9, staged=f"{out}/staged").collect()}
     assert counts["airports"] == 6 and counts["flights"] == 20 and counts["passengers"] == 300
     assert 119 * 20 <= counts["tickets"] <= 179 * 20 and counts["baggage"] == int(0.7 * 150 * 20)
     db = Tables(spark, f"{out}/staged")
@@ -76,7 +76,8 @@ def test_generated_csv_loads_back_typed(spark, scratch):
     from aerobook.sources.csv import load_csv
 
     out = tempfile.mkdtemp(prefix="gen-csv-", dir=scratch)
-    generate.generate_airline_data(spark, out, 5, 3, 4, 8, 50, seed=3).collect()
+    generate.generate_airline_data(spark, out, 4, 3, 4, 9, 60, seed=2)
+    generate.generate_airline_data(spark, out, 5, 3, 4, 8, 50, seed=3, staged=f"{out}/staged")
     db = Tables(spark, f"{out}/staged")
     for name in ("airports", "flights", "tickets", "baggage"):
         back = load_csv(spark, name, f"{out}/{name}.csv")

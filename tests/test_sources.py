@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from aerobook.operators import booking, integrity, load
+from aerobook.operators import booking, integrity, load, reports
 from aerobook.schema import SCHEMAS, TABLES, relaxed
 from aerobook.sources import catalog, csv
 from aerobook.sources.tables import Tables, load_tables, read_table, table_path
@@ -22,16 +22,60 @@ def test_csv_round_trip_keeps_text_empty_and_null(spark, scratch):
     path = _tmp(scratch, "csv-") + "/p"
     csv.write_csv(df, path, line_sep="\r\n")
     csv.write_csv(df, path, line_sep="\r\n")
-    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
     text = b"".join(open(os.path.join(path, f), "rb").read() for f in files)
     assert text.startswith(b"id,first_name,last_name,email\r\n")
-    assert b'"a,b","say ""hi""",""' in text and b"\r\n2, lead,trail ,\r\n" in text
+    assert b'"a,b","say ""hi""",""' in text and b'\r\n2," lead","trail ",\r\n' in text
     back = csv.load_csv(spark, "passengers", path)
     assert sorted(map(tuple, back.collect())) == rows
     as_text = csv.load_csv(spark, "passengers", path, schema=csv.text_schema(df.columns))
     assert sorted(tuple(r) for r in as_text.collect())[0] == ("1", "a,b", 'say "hi"', "")
 
 
+def test_csv_of_an_empty_table_is_its_header(spark, scratch):
+    path = _tmp(scratch, "csv-empty-") + "/p"
+    df = spark.createDataFrame([], relaxed(SCHEMAS["passengers"]))
+    csv.write_csv(df, path)
+    assert [r[0] for r in spark.read.text(path).collect()] == ["id,first_name,last_name,email"]
+    assert csv.load_csv(spark, "passengers", path).count() == 0
+
+
+def test_csv_parts_without_rows_are_read_back(spark, scratch):
+    path = _tmp(scratch, "csv-parts-") + "/p"
+    df = spark.range(0, 40, 1, 4).where("id >= 30").select("id", F.lit("a").alias("name"))
+    csv.write_csv(df, path)
+    back = csv.read_csv_inferred(spark, path)
+    assert back.dtypes == [("id", "bigint"), ("name", "string")]
+    assert sorted(r["id"] for r in back.collect()) == list(range(30, 40))
+
+
+def test_csv_load_fails_on_a_bad_value_in_any_column(spark, scratch):
+    folder = _tmp(scratch, "badid-")
+    with open(f"{folder}/f.csv", "w") as fh:
+        fh.write("id,name\n1,A\nx,B\n")
+    with pytest.raises(Exception):
+        csv.load_csv(spark, "airlines", folder).select("name").collect()
+
+
+def test_appended_rows_are_read_with_the_stored_ones(spark, scratch):
+    stored, first, second = (_tmp(scratch, "db-") for _ in range(3))
+    for folder, id in ((stored, 1), (first, 2), (second, 3)):
+        rows = [(id, 7, 8, "1A", Decimal("5.00"))]
+        spark.createDataFrame(rows, SCHEMAS["tickets"]).write.parquet(table_path(folder, "tickets"))
+    db = load_tables(spark, stored, appended=(first, second))
+    assert sorted(r["id"] for r in db.tickets.collect()) == [1, 2, 3]
+    assert reports.next_ticket_id(db).first()["next_id"] == 4
+    assert load_tables(spark, stored).tickets.count() == 1
+
+
+def test_quarantine_summary_counts_rows_once_per_rule(spark):
+    db = Tables(spark, None, {"airlines": spark.createDataFrame([(1, "A"), (2, None), (2, None), (3, "B")], relaxed(SCHEMAS["airlines"]))})
+    found = [("airlines", 2, "not_null", "name"), ("airlines", 2, "not_null", "id"), ("airlines", 3, "too_long", "name")]
+    quarantine = spark.createDataFrame(found, "table_name string, id bigint, rule string, column_name string")
+    rows = sorted(map(tuple, load.quarantine_summary(quarantine, db).collect()))
+    assert rows == [("airlines", "not_null", 1, 3), ("airlines", "too_long", 1, 3)]
+
+
 def test_csv_load_fails_on_bad_rows(spark, scratch):
     header = "plane_id,id,flight_number,airline_id,departure_airport,arrival_airport,departure_time,arrival_time\r\n"
     good = "1,2,FL-0002,3,4,5,2024-01-01 10:00:00,2024-01-01 11:00:00\r\n"
