@@ -14,3 +14,10 @@ def json_object(fields: dict[str, Column]) -> Column:
 def too_long(col: str, limit: int) -> Column:
     """True when a non-NULL text value has more than ``limit`` characters (code points)."""
     return F.char_length(F.col(col)) > F.lit(limit)
+
+
+def microseconds(time: Column) -> Column:
+    """Microseconds from 1970 of a timestamp without time zone, whatever the session's zone."""
+    in_day = (F.hour(time) * 3600 + F.minute(time) * 60).cast("bigint") * 1_000_000
+    seconds = (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("bigint")
+    return F.unix_date(F.to_date(time)).cast("bigint") * 86_400_000_000 + in_day + seconds

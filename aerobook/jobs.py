@@ -9,13 +9,16 @@ the result read back from there; the input tables are never modified.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from aerobook.operators import audit, booking, integrity, load, reports, search
+from aerobook.operators import audit, booking, database, integrity, journeys, load, passengers, reports, search
 from aerobook.session import new_run_location, output_root
+from aerobook.plans.ordered import equal_shares
 from aerobook.sources import catalog, csv
-from aerobook.sources.tables import Tables, load_tables, read_table, table_path
+from aerobook.sources.tables import Tables, load_tables, read_table, register_tables, table_path
 
 AUDIT_LOG = "audit_log"
 
@@ -59,7 +62,26 @@ def avg_rows_exact(spark, tables_dir):
 
 
 def avg_rows_from_stats(spark, tables_dir):
-    return reports.avg_rows_from_stats(spark, _db(spark, tables_dir))
+    """The statistics are collected on the first call for a folder; ``reports.collect_statistics`` renews them."""
+    statistics = f"aerobook_stats_{hashlib.md5(tables_dir.encode()).hexdigest()}"
+    if not spark.catalog.databaseExists(statistics):
+        reports.collect_statistics(spark, _db(spark, tables_dir), statistics)
+    return reports.avg_rows_from_stats(spark, statistics)
+
+
+def saved_flight_summary(spark, tables_dir):
+    """Save the flight summary as a view, apply all airport changes, and read the view in a new session."""
+    out = new_run_location(spark, "saved_flight_summary")
+    catalog_name = f"aerobook_summary_{out.rsplit('/', 1)[1]}"
+    db = _db(spark, tables_dir)
+    db.airports.select("id", "name", "city", "country").write.parquet(table_path(out, "airports"))
+    register_tables(spark, db, catalog_name, ("flights", "airlines"))
+    register_tables(spark, load_tables(spark, out), catalog_name, ("airports",))
+    view = reports.save_flight_summary(spark, catalog_name)
+    airports, _, _ = audit.apply_changes(db)
+    airports.write.insertInto(f"{catalog_name}.airports", overwrite=True)
+    spark.newSession().table(view).write.parquet(f"{out}/summary.parquet")
+    return spark.read.parquet(f"{out}/summary.parquet")
 
 
 def table_row_counts(spark, tables_dir):
@@ -108,6 +130,10 @@ def flight_availability(spark, tables_dir):
     return search.flight_availability(_db(spark, tables_dir))
 
 
+def earliest_journeys(spark, tables_dir):
+    return journeys.earliest_journeys(_db(spark, tables_dir))
+
+
 def quote_prices(spark, tables_dir):
     return search.quote_prices(_db(spark, tables_dir), seed=0)
 
@@ -316,6 +342,11 @@ def airport_snapshot_merge(spark, tables_dir):
     return read_table(spark, out, "airports")
 
 
+def airport_history(spark, tables_dir):
+    """Every version of every airport with the changes that began and ended it."""
+    return audit.airport_history(_db(spark, tables_dir))
+
+
 def audit_insert(spark, tables_dir):
     _, log, _ = audit.apply_changes(_db(spark, tables_dir))
     return audit.audit_of(log, "INSERT")
@@ -331,6 +362,34 @@ def audit_delete(spark, tables_dir):
     return audit.audit_of(log, "DELETE")
 
 
+# Passengers and the whole database ---------------------------------------------
+
+
+def merge_duplicate_passengers(spark, tables_dir):
+    """Merge passengers with one email; stores the merged passengers, their tickets and the id that each id became."""
+    out = new_run_location(spark, "merge_duplicate_passengers")
+    merged, tickets, kept = passengers.merge_duplicates(_db(spark, tables_dir))
+    merged.write.parquet(table_path(out, "passengers"))
+    tickets.write.parquet(table_path(out, "tickets"))
+    kept.write.parquet(table_path(out, "kept_ids"))
+    return read_table(spark, out, "passengers")
+
+
+def operate_booking_database(spark, tables_dir, runs=2):
+    """Load a database, then work off both feeds in ``runs`` runs; returns the size of each table."""
+    db = _db(spark, tables_dir)
+    out = new_run_location(spark, "operate_booking_database")
+    database.create(db, out)
+    changes, requests = db.airport_changes, db.booking_requests
+    change_run = equal_shares(changes, "seq", runs).of(F.col("seq"))
+    request_run = equal_shares(requests, "request_id", runs).of(F.col("request_id"))
+    for run in range(runs):
+        database.change_airports(spark, out, changes.where(change_run == run))
+        database.reserve_seats(spark, out, requests.where(request_run == run))
+        database.add_discounts(spark, out)
+    return database.table_sizes(spark, out)
+
+
 # Files -----------------------------------------------------------------------
 
 

@@ -52,7 +52,13 @@ class Buckets:
 def balanced_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
     """Bucket layout for ``order_col``; one small aggregate goes to the driver."""
     # At least two, so that a bucket is never a constant and joins on it stay joins on a key.
-    n_buckets = max(2, min(MAX_BUCKETS, math.ceil(df.count() / rows_per_bucket)))
+    return equal_shares(df, order_col, max(2, min(MAX_BUCKETS, math.ceil(df.count() / rows_per_bucket))))
+
+
+def equal_shares(df: DataFrame, order_col: str, n_buckets: int) -> Buckets:
+    """At most ``n_buckets`` buckets of about equal size; rows with equal keys share one."""
+    if n_buckets < 2:
+        return Buckets()
     shares = [i / n_buckets for i in range(1, n_buckets)]
     cuts = df.agg(F.percentile_approx(order_col, shares, max(10_000, 20 * n_buckets))).first()[0]
     return Buckets(tuple(sorted({int(c) for c in cuts or ()})))
@@ -130,7 +136,8 @@ def latest_before(
     """Add ``out_col``: ``value`` of the latest earlier row of the same key where it is not NULL.
 
     ``value`` must be a struct whose first field is the order column, so the
-    maximum struct is the latest one.
+    maximum struct is the latest one. With another first field, the result is
+    the earlier row's struct that is largest by that field.
     """
     b = buckets or balanced_buckets(df, order_col)
     base = df.withColumn("_bucket", b.of(F.col(order_col))).withColumn("_v", value)

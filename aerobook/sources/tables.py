@@ -79,3 +79,16 @@ class Tables:
 
 def load_tables(spark: SparkSession, location: str, appended: tuple[str, ...] = ()) -> Tables:
     return Tables(spark, location, appended=appended)
+
+
+def register_tables(spark: SparkSession, db: Tables, database: str, names: tuple[str, ...]) -> None:
+    """Enter the stored tables of ``db`` into the catalog's ``database``; tables that are not stored are left out."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in names:
+        if not table_exists(spark, db.location, name):
+            continue
+        table = f"{database}.{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=table_path(db.location, name), source="parquet")
+        if "Partition Provider" in {r["col_name"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}:
+            spark.catalog.recoverPartitions(table)

@@ -123,12 +123,14 @@ def test_avg_rows_divides_by_nine(spark):
 def test_stats_average_equals_exact_after_analyze(spark, sf001):
     db = load_tables(spark, sf001)
     exact = reports.avg_rows_exact(db).first()["avg_count"]
-    assert reports.avg_rows_from_stats(spark, db).first()["avg_records_per_table"] == pytest.approx(exact)
+    reports.collect_statistics(spark, db, "stats_of_sf001")
+    assert reports.avg_rows_from_stats(spark, "stats_of_sf001").first()["avg_records_per_table"] == pytest.approx(exact)
 
 
 def test_stats_average_covers_partitioned_tables(spark, scratch):
     folder = tempfile.mkdtemp(prefix="parts-", dir=scratch)
     rows = spark.range(90).select("id", (F.col("id") % 4).alias("flight_id"))
     rows.write.partitionBy("flight_id").parquet(f"{folder}/tickets.parquet")
-    found = reports.avg_rows_from_stats(spark, load_tables(spark, folder)).first()[0]
+    reports.collect_statistics(spark, load_tables(spark, folder), "stats_of_parts")
+    found = reports.avg_rows_from_stats(spark, "stats_of_parts").first()[0]
     assert found == pytest.approx(90 / 9)
