@@ -2,21 +2,27 @@
 
 A document is described by a few signals (share of symbols, of capitals, of
 repeated words and lines, and so on). A rule rejects a document when a signal
-exceeds its cutoff. Cutoffs are not set by hand: half of the documents
+exceeds its cutoff. Cutoffs are not set by hand: a quarter of the documents
 labelled good propose them, from the quantiles of each signal per stratum, and
-the other half tests them. A proposal is accepted only if an exact binomial test
+the others test them. A proposal is accepted only if an exact binomial test
 shows that all its rules together reject less than ``max_rejected`` of good
-documents. The tests of all proposals and strata share the error ``error``
-(Bonferroni), so with probability ``1 - error`` the limit holds in every
-stratum at once.
-
-A stratum with too few labels to prove anything keeps all its documents.
+documents. A stratum's proposals are nested and tested from the mildest to the
+strictest until one fails, so only the strata share the error ``error``: with
+probability ``1 - error`` the limit holds for all of them at once.
+
+Strata with too few labels for a proof of their own are tested together, with
+the next larger ones where they need more labels. The limit then holds for
+that group as a whole. In each of them a cutoff is at least as mild as its own
+good documents propose, so a language that looks different is not judged by
+the others. Only a stratum without any proposing document keeps all, since
+nothing is known about it.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -122,44 +128,69 @@ class Cutoffs:
         return F.coalesce(result, F.lit(False))
 
 
+def tested_strata(sizes: dict[str, int], max_rejected: float, error: float) -> tuple[list[str], list[str], float]:
+    """Strata that are tested alone, those that are tested together, and the error that each test may have.
+
+    ``sizes`` has the number of good documents that test each stratum. Small
+    strata do not make the proof harder for the others: all of them count as one.
+    """
+    ordered = sorted(sizes, key=lambda s: (-sizes[s], s))
+    alone = [s for _, s in takewhile(lambda x: binomial_tail(0, sizes[x[1]], max_rejected) <= error / (x[0] + 2), enumerate(ordered))]
+    together = ordered[len(alone):]
+    each = error / max(len(alone) + bool(together), 1)
+    if together:
+        held = sum(sizes[s] for s in together)
+        for s in reversed(alone):
+            if binomial_tail(0, held, max_rejected) <= each:
+                break
+            together.append(s)
+            held += sizes[s]
+    return alone, together, each
+
+
 def fit_cutoffs(
     labelled: DataFrame, max_rejected: float = 0.02, error: float = 0.05, margins: tuple[float, ...] = MARGINS
 ) -> Cutoffs:
     """Cutoffs from ``labelled``: columns ``id``, ``stratum`` (string), ``good`` (boolean) and ``made``.
 
     Quantiles and counts cover all labelled rows. Only rows with a good label
-    matter: the guarantee is about them.
+    matter: the guarantee is about them. ``margins`` go from the mildest to the strictest.
     """
-    good = (
-        labelled.where(F.col("good"))
-        .select(F.coalesce("stratum", F.lit("")).alias("stratum"), "made", (F.crc32(F.col("id").cast("string")) % 2).alias("part"))
-    )
+    proposes = F.crc32(F.col("id").cast("string")) % 4 == 0
+    good = labelled.where(F.col("good")).select(F.coalesce("stratum", F.lit("")).alias("stratum"), "made", proposes.alias("proposes"))
     # Exact percentiles do not depend on the partitioning; rounding leaves them few distinct values to hold.
-    typical = good.where("part = 0").groupBy("stratum").agg(
-        *[F.percentile(F.round(F.col("made")[s], 4), [0.5, 0.99]).alias(s) for s in SIGNALS]
-    )
-    found = typical.limit(MAX_STRATA + 1).collect()
+    typical = [F.percentile(F.when(F.col("proposes"), F.round(F.col("made")[s], 4)), [0.5, 0.99]).alias(s) for s in SIGNALS]
+    found = good.groupBy("stratum").agg(F.count_if(~F.col("proposes")).alias("n"), *typical).limit(MAX_STRATA + 1).collect()
     if len(found) > MAX_STRATA:
         raise ValueError(f"more than {MAX_STRATA} strata; choose a coarser column")
-    steps = [
-        {r.stratum: [r[s][1] + margin * (r[s][1] - r[s][0]) + SLACK for s in SIGNALS] for r in found} for margin in margins
-    ]
+    found = [r for r in found if r[SIGNALS[0]] is not None]
     if not found:
         return Cutoffs()
-    tested = good.where("part = 1").groupBy("stratum").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(Cutoffs(steps[k]).rejects(F.col("stratum"), F.col("made"))).alias(f"step{k}") for k in range(len(steps))],
-    )
-    tests = len(found) * len(margins)
+
+    def proposed(row) -> list[list[float]]:
+        return [[row[s][1] + margin * (row[s][1] - row[s][0]) + SLACK for s in SIGNALS] for margin in margins]
+
+    sizes = {r.stratum: r.n for r in found}
+    alone, together, each = tested_strata(sizes, max_rejected, error)
+    own = {r.stratum: proposed(r) for r in found}
+    shared = {}
+    if together:
+        common = proposed(good.where(F.col("stratum").isin(together)).agg(*typical).first())
+        shared = {s: [list(map(max, *both)) for both in zip(own[s], common, strict=True)] for s in together}
+    own = {s: own[s] for s in alone}
+    rejected = [
+        F.count_if(Cutoffs({s: steps[k] for s, steps in table.items()}).rejects(F.col("stratum"), F.col("made"))).alias(f"{name}{k}")
+        for name, table in (("own", own), ("shared", shared)) for k in range(len(margins))
+    ]
+    tested = {r.stratum: r for r in good.where(~F.col("proposes")).groupBy("stratum").agg(*rejected).collect()}
     chosen = {}
-    for row in tested.collect():
-        passed = [
-            k for k in range(len(steps))
-            if row.stratum in steps[k] and binomial_tail(row[f"step{k}"], row.n, max_rejected) <= error / tests
-        ]
+    for name, table, group in [("shared", shared, together), *[("own", own, [s]) for s in alone]]:
+        n = sum(sizes[s] for s in group)
+        counts = [sum(tested[s][f"{name}{k}"] for s in group if s in tested) for k in range(len(margins))]
+        passed = list(takewhile(lambda k: binomial_tail(counts[k], n, max_rejected) <= each, range(len(margins))))
         if passed:
-            # Cutoffs are nested, so the strictest one that passed rejects the most.
-            chosen[row.stratum] = steps[max(passed)][row.stratum]
+            # Strata that only lend their labels to the group have an own test.
+            chosen |= {s: table[s][passed[-1]] for s in group if name == "own" or s not in own}
     return Cutoffs(chosen)
 
 

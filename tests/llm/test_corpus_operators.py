@@ -69,6 +69,27 @@ def test_quality_cutoffs_reject_junk_and_keep_good_documents(spark):
     assert kept[1] > 0.98
 
 
+def test_quality_cutoffs_reject_junk_of_rare_languages(spark):
+    """Invented texts: every tenth one is junk; the rarest language has longer words than the others."""
+    draw = random.Random(6)
+    word = lambda lang: "".join(draw.choices("abcdefghij", k=draw.randint(2, 9) + 30 * (lang == "rarest")))
+    langs = ["en"] * 2500 + ["de"] * 450 + ["fr"] * 120 + ["rarest"] * 60
+    rows = [(i, " ".join(word(lang) + "***" * (i % 10 == 0) for _ in range(60)), lang, int(i % 10 != 0)) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    judged = quality_rules.judge(docs, docs.select("doc_id", "quality"), ["lang", "quality"]).select("row.*", "kept")
+    kept = {(r.lang, r.quality): r.kept for r in judged.groupBy("lang", "quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert {lang: kept[lang, 0] for lang in set(langs)} == dict.fromkeys(langs, 0)
+    assert all(kept[lang, 1] > 0.98 for lang in set(langs))
+
+
+def test_small_strata_are_tested_together():
+    sizes = {"a": 5000, "b": 400, "c": 40, "d": 3}
+    assert quality_rules.tested_strata(sizes, 0.02, 0.05) == (["a", "b"], ["c", "d", "b"], 0.05 / 3)
+    many = sizes | {f"rare{i}": 1 for i in range(500)}
+    alone, together, each = quality_rules.tested_strata(many, 0.02, 0.05)
+    assert (alone, len(together), each) == (["a", "b"], 502, 0.05 / 3)
+
+
 def test_quality_rules_keep_all_columns_and_need_labels_to_reject(spark, docs, nothing):
     labels = spark.createDataFrame([(1, None), (None, 1), (2, 0)], "doc_id long, quality int")
     kept = quality_rules.keep_good(docs, labels)
