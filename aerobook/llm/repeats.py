@@ -6,6 +6,13 @@ leftmost on ties. Neighbouring windows mostly share theirs, so a run of them
 travels as one packed string to the bucket that the minimiser names. Equal
 windows have equal minimisers and so always meet.
 
+Grams that stand at very many places, such as those of a line that a third of
+all documents hold, would bring too many different windows into one bucket.
+They rank behind all other grams, the more common ones last, so a window goes
+where its rarer words lead it. Which grams are common is estimated from some
+pieces of the corpus. That only decides where windows meet: equal windows meet
+with any ranking, and all windows are compared.
+
 A batch of documents sends one compressed parcel to each bucket. The number of
 buckets follows the size of the corpus, so a bucket has a steady size.
 """
@@ -30,6 +37,13 @@ BUCKET_BYTES = 8_000_000
 PART_BYTES = 8_000_000
 #: Text that is hashed at a time.
 HASHED_BYTES = 1_000_000
+#: Common grams are counted in one of so many pieces of text, and a piece has so many bytes at most.
+PIECES = 256
+PIECE_BYTES = 16_384
+#: Places at which a gram stands before it is common: the strings around them come near to filling a bucket.
+COMMON_PLACES = 20_000
+#: Common grams that are ranked at most, the most common ones first, since every task holds them.
+MAX_COMMON = 1_000_000
 ORDER = np.uint64(32)
 SPANS = "id long, text_hash long, start long, end long"
 
@@ -52,6 +66,26 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed(np.add.reduceat(terms, starts) + (ends - starts).astype(np.uint64))
 
 
+class Ranking:
+    """Puts common grams behind all others; ``common`` has their hashes from the rarest to the most common."""
+
+    def __init__(self, common: np.ndarray):
+        self.ranks = np.argsort(common)
+        self.common = common[self.ranks]
+        self.seen = np.zeros(1 << 20, dtype=bool)
+        self.seen[common >> np.uint64(44)] = True
+
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        if not len(self.common):
+            return grams
+        ranked = grams >> np.uint64(1)
+        maybe = np.flatnonzero(self.seen[grams >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.common, grams[maybe]), len(self.common) - 1)
+        held = self.common[at] == grams[maybe]
+        ranked[maybe[held]] = np.uint64(1 << 63) | (self.ranks[at[held]].astype(np.uint64) << ORDER)
+        return ranked
+
+
 def minimiser_runs(grams: np.ndarray, per_window: int, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of windows with a common minimiser: first window, number of windows, the minimiser and its place in the run.
 
@@ -122,11 +156,36 @@ class Strings:
         return Strings(texts, *(np.concatenate(c) for c in zip(*columns, strict=True)))
 
 
-def _parcels(cut: Callable, merge: Callable, buckets: int) -> Callable:
+def _counted(grams: Callable) -> Callable:
+    """Pieces of text become rows (gram, places)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, places = np.unique(grams(batch.column(0).to_pylist()), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(places, pa.int64())], names=["gram", "places"])
+
+    return run
+
+
+def common_grams(docs: DataFrame, grams: Callable) -> np.ndarray:
+    """The hashes of grams that stand at more than about ``COMMON_PLACES`` places, from the rarest to the most common."""
+    numbers = F.sequence(F.lit(0), F.floor(F.octet_length("text") / PIECE_BYTES).cast("int"))
+    chosen = F.filter(numbers, lambda i: F.pmod(F.xxhash64("id", "text_hash", i), F.lit(PIECES)) == 0)
+    pieces = docs.select("text", F.explode(chosen).alias("number")).select(
+        F.substring("text", F.col("number") * PIECE_BYTES + 1, F.lit(PIECE_BYTES)).alias("piece")
+    )
+    counted = pieces.mapInArrow(_counted(grams), "gram long, places long").groupBy("gram").agg(F.sum("places").alias("places"))
+    common = counted.where(F.col("places") * PIECES > COMMON_PLACES).orderBy(F.desc("places"), "gram").limit(MAX_COMMON).toArrow()
+    found, places = (common.column(c).to_numpy() for c in ("gram", "places"))
+    return found[np.lexsort((found, places))].view(np.uint64)
+
+
+def _parcels(cut: Callable, merge: Callable, buckets: int, common: np.ndarray) -> Callable:
     """Rows (id, text hash, text) become rows (bucket, parcel)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
+        ranking = Ranking(common)
         for batch in batches:
             ids, hashes = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             whole = batch.column(2).to_pylist()
@@ -134,12 +193,15 @@ def _parcels(cut: Callable, merge: Callable, buckets: int) -> Callable:
             for a, b in parts_of(sizes, PART_BYTES):
                 found = []
                 for c, d in parts_of(sizes[a:b], HASHED_BYTES):
-                    texts, doc, *rest = cut(whole[a + c : a + d])
+                    texts, doc, *rest = cut(whole[a + c : a + d], ranking)
                     found.append((texts, doc + (a + c), *rest))
                 texts = [t for f in found for t in f[0]]
                 doc, minimisers, *places = (np.concatenate([f[i] for f in found]) for i in range(1, 6))
                 strings = merge(Strings(texts, minimisers, ids[doc], hashes[doc], *places, np.zeros(len(texts), bool)))
-                bucket = (mixed(strings.minimisers) % np.uint64(buckets)).astype(np.int64)
+                # Strings without their text are settled and need not meet others, so copies of one passage spread.
+                open_ = np.fromiter(map(bool, strings.texts), dtype=bool, count=len(strings.texts))
+                key = np.where(open_, strings.minimisers, strings.ids.astype(np.uint64))
+                bucket = (mixed(key) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
                 rows = [
@@ -178,18 +240,21 @@ def keyed(docs: DataFrame, id: str, text: str) -> DataFrame:
     )
 
 
-def repeated_spans(docs: DataFrame, cut: Callable, merge: Callable, judge: Callable) -> DataFrame:
+def repeated_spans(docs: DataFrame, grams: Callable, cut: Callable, merge: Callable, judge: Callable) -> DataFrame:
     """The spans of each document that hold repeated windows: ``id``, ``text_hash`` and ``spans`` (start, end).
 
-    ``docs`` comes from ``keyed``. ``cut`` packs texts into strings and returns
-    them with the text number, minimiser, start, units and anchor of each,
+    ``docs`` comes from ``keyed``. ``grams`` hashes the grams of texts. ``cut``
+    packs texts into strings, given a ranking of grams, and returns them with
+    the text number, minimiser, start, units and anchor of each,
     ``merge`` settles what repeats within one batch before anything is sent, ``judge``
     finds the repeated windows of a bucket.
     """
     prefer_small_batches(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    parcels = docs.select("id", "text_hash", "text").mapInArrow(_parcels(cut, merge, buckets), "bucket long, parcel binary")
+    parcels = docs.select("id", "text_hash", "text").mapInArrow(
+        _parcels(cut, merge, buckets, common_grams(docs, grams)), "bucket long, parcel binary"
+    )
     spans = parcels.groupBy("bucket").applyInArrow(_bucket_spans(judge), SPANS)
     return spans.groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 

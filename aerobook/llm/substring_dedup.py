@@ -11,7 +11,7 @@ is known. Equal hashes are only candidates: the words themselves are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +38,21 @@ def _words(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
     return joined, np.r_[0, spaces + 1], np.r_[spaces, len(data)]
 
 
+def _grams(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the gram that begins at each word."""
+    hashes = repeats.word_hashes(np.frombuffer(joined, dtype=np.uint8), starts, ends)
+    n = max(len(hashes) - GRAM + 1, 0)
+    return repeats.mixed(sum(hashes[i : i + n] * MULTIPLIERS[i] for i in range(GRAM)))
+
+
+def _grams_of(texts: list[bytes]) -> np.ndarray:
+    return _grams(*_words([b" ".join(t.split()) for t in texts]))
+
+
 def _cut(width: int):
     """Packs texts into strings of consecutive windows."""
 
-    def cut(texts: list[bytes]) -> tuple:
+    def cut(texts: list[bytes], ranking: Callable = lambda grams: grams) -> tuple:
         words = [t.split() for t in texts]
         counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         joined, starts, ends = _words([b" ".join(w) for w in words])
@@ -49,9 +60,7 @@ def _cut(width: int):
         if not len(long):
             none = np.empty(0, np.int64)
             return [], none, none.astype(np.uint64), none, none, none
-        hashes = repeats.word_hashes(np.frombuffer(joined, dtype=np.uint8), starts, ends)
-        n = len(hashes) - GRAM + 1
-        grams = repeats.mixed(sum(hashes[i : i + n] * MULTIPLIERS[i] for i in range(GRAM)))
+        grams = ranking(_grams(joined, starts, ends))
         first_words = np.cumsum(counts) - counts
         bounds = np.stack([first_words[long], first_words[long] + counts[long] - width + 1], axis=1)
         first, count, minimisers, anchors = repeats.minimiser_runs(grams, width - GRAM + 1, bounds)
@@ -191,7 +200,7 @@ def remove_repeated_words(
     rows leave each other alone.
     """
     rows = repeats.keyed(docs, id, text)
-    spans = repeats.repeated_spans(rows, _cut(width), _earliest_stays, _later_windows(width))
+    spans = repeats.repeated_spans(rows, _grams_of, _cut(width), _earliest_stays, _later_windows(width))
     kept = F.struct(*[F.col("row")[c].alias(c) for c in keep]).alias("row")
     found = rows.select("id", "text_hash", "text", kept).join(spans, ["id", "text_hash"], "left").select("row", "text", "spans")
     made = StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("text", StringType())])

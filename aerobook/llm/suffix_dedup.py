@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,20 +33,31 @@ SHARD_BYTES = 1 << 20
 FIRST = 5
 
 
+def _grams(joined: bytes) -> np.ndarray:
+    """A hash of the gram that begins at each byte."""
+    n = len(joined) - GRAM + 1
+    if n < 1:
+        return np.empty(0, np.uint64)
+    multipliers = np.cumprod(np.full(GRAM // 8, 0x9E3779B97F4A7C15, np.uint64))
+    eights = np.ndarray(len(joined) - 7, dtype="<u8", buffer=joined, strides=(1,))
+    return repeats.mixed(sum(repeats.mixed(eights[8 * i : 8 * i + n] * m) * m for i, m in enumerate(multipliers)))
+
+
+def _grams_of(texts: list[bytes]) -> np.ndarray:
+    return _grams(b"".join(texts))
+
+
 def _cut(width: int):
     """Packs texts into strings of consecutive byte windows."""
-    multipliers = np.cumprod(np.full(GRAM // 8, 0x9E3779B97F4A7C15, np.uint64))
 
-    def cut(texts: list[bytes]) -> tuple:
+    def cut(texts: list[bytes], ranking: Callable = lambda grams: grams) -> tuple:
         lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
         long = np.flatnonzero(lengths >= width)
         if not len(long):
             none = np.empty(0, np.int64)
             return [], none, none.astype(np.uint64), none, none, none
         joined = b"".join(texts)
-        eights = np.ndarray(len(joined) - 7, dtype="<u8", buffer=joined, strides=(1,))
-        n = len(joined) - GRAM + 1
-        grams = repeats.mixed(sum(repeats.mixed(eights[8 * i : 8 * i + n] * m) * m for i, m in enumerate(multipliers)))
+        grams = ranking(_grams(joined))
         begins = np.cumsum(lengths) - lengths
         bounds = np.stack([begins[long], begins[long] + lengths[long] - width + 1], axis=1)
         first, count, minimisers, anchors = repeats.minimiser_runs(grams, width - GRAM + 1, bounds)
@@ -126,7 +137,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, enough: int) -> np.ndar
     are neighbours too, those share L - 1. Only the other pairs are compared.
     """
     n = len(data)
-    before = np.full(n, -1, dtype=np.int64)
+    # Not -1: position 0 would seem to continue from it.
+    before = np.full(n, -2, dtype=np.int64)
     before[order[1:]] = order[:-1]
     leads = np.r_[True, before[1:] != before[:-1] + 1] | (before < 0)
     lead = np.flatnonzero(leads)
@@ -312,7 +324,7 @@ def remove_repeated_bytes(
     if width < 2 * GRAM:
         raise ValueError(f"width must be at least {2 * GRAM} bytes")
     rows = repeats.keyed(docs, id, text)
-    spans = repeats.repeated_spans(rows, _cut(width), _one_of_each, _repeated_windows(width))
+    spans = repeats.repeated_spans(rows, _grams_of, _cut(width), _one_of_each, _repeated_windows(width))
     kept = F.struct(*[F.col("row")[c].alias(c) for c in keep]).alias("row")
     found = rows.select("id", "text_hash", "text", kept).join(spans, ["id", "text_hash"], "left").select("row", "text", "spans")
     fields = [StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [StructField("bytes", BinaryType())]

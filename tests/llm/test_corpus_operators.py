@@ -208,6 +208,45 @@ def test_groups_larger_than_a_shard_are_merged(monkeypatch, shard_bytes):
     assert len(gone) == sum(len(t) - len(w) for t, w in zip(texts, want, strict=True))
 
 
+@pytest.fixture
+def all_repeated_grams_are_common(monkeypatch):
+    monkeypatch.setattr(repeats, "PIECES", 1)
+    monkeypatch.setattr(repeats, "COMMON_PLACES", 1)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 2000)
+
+
+def test_repeats_are_found_by_their_common_grams(docs, texts, all_repeated_grams_are_common):
+    found = substring_dedup.remove_repeated_words(docs, ["doc_id"]).select("row.doc_id", "made.text").collect()
+    assert {r.doc_id: r.text for r in found} == brute.without_repeated_words(list(enumerate(texts)), 20)
+    found = suffix_dedup.remove_repeated_bytes(docs, ["doc_id"]).select("row.doc_id", "made.bytes").collect()
+    assert {r.doc_id: bytes(r.bytes) for r in found} == dict(enumerate(brute.without_repeated_bytes(texts, 400)))
+
+
+@pytest.mark.parametrize("remove, length", [(substring_dedup.remove_repeated_words, 10), (suffix_dedup.remove_repeated_bytes, 45)])
+def test_different_texts_around_a_common_line_spread_over_buckets(spark, monkeypatch, all_repeated_grams_are_common, remove, length):
+    """Invented texts that share one line only; each bucket reports how many strings it was given."""
+    draw = random.Random(8)
+    words = lambda n: " ".join("".join(draw.choices("abcdefghij", k=7)) for _ in range(n))
+    line = words(length)
+    docs = spark.createDataFrame([(i, f"{words(60)} {line} {words(60)}") for i in range(600)], "doc_id long, text string")
+
+    def size(strings):
+        n = len(strings.texts)
+        return np.arange(n), np.zeros(n, np.int64), np.full(n, n)
+
+    sizes = []
+    real = repeats.repeated_spans
+
+    def measured(rows, *functions):
+        spans = real(rows, *functions[:-1], size)
+        sizes.extend(r.end for r in spans.select(F.explode("spans.end").alias("end")).distinct().collect())
+        return real(rows, *functions)
+
+    monkeypatch.setattr(repeats, "repeated_spans", measured)
+    remove(docs, ["doc_id"])
+    assert max(sizes) < 250
+
+
 def test_suffix_array_sorts_suffixes():
     data = np.frombuffer(b"banana bandana " * 20, dtype=np.uint8)
     order = suffix_dedup.suffix_array(data, 1000)
@@ -215,6 +254,13 @@ def test_suffix_array_sorts_suffixes():
     assert suffix_dedup._long_suffix_array(data, 1000).tolist() == order.tolist()
 
 
+def test_common_prefix_with_the_first_position_after_the_smallest_suffix():
+    data = np.frombuffer(b"bc\0bcd", dtype=np.uint8)
+    order = suffix_dedup.suffix_array(data, 10)
+    assert order.tolist() == [2, 0, 3, 1, 4, 5]
+    assert suffix_dedup.common_prefixes(data, order, 10).tolist() == [0, 0, 2, 0, 1, 0]
+
+
 @needs_tokenizers
 def test_bpe_equals_the_library_and_decodes_back(docs, texts):
     from tokenizers import Tokenizer
