@@ -16,12 +16,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerobook.llm.storage import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Labelled URLs that the trees are trained from at most; which ones follows from a hash of the URL.
 MAX_LABELLED = 50_000
-#: Host suffixes are counted in so many slots by their hash, so all take part and the statistics keep their size;
-#: suffixes in one slot share its statistics.
-SUFFIX_SLOTS = 4096
 #: Labelled URLs that a suffix needs before its own share outweighs the overall one.
 PRIOR = 20.0
 FEATURES = ("length", "host_length", "labels", "depth", "digits", "entropy", "parameters", "top_share", "domain_share")
@@ -82,31 +81,39 @@ def _form(url: Column, host: Column, path: Column) -> dict[str, Column]:
     }
 
 
-def _slot(host: Column, labels: int) -> Column:
-    """The slot of the host's last ``labels`` labels."""
-    return F.pmod(F.xxhash64(F.substring_index(host, ".", -labels)), F.lit(SUFFIX_SLOTS)).cast("int")
+def _suffix(host: Column, labels: int) -> Column:
+    """The host's last ``labels`` labels."""
+    return F.substring_index(host, ".", -labels)
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trained trees with the share of blocked URLs in each slot of host suffixes."""
+    """Trained trees with the share of blocked URLs under each host suffix (``suffix``, ``share``)."""
 
     trees: GBTClassificationModel | None
-    shares: list[float]
+    shares: DataFrame | None
     overall: float
 
-    def features(self, url: Column, host: Column, path: Column) -> dict[str, Column]:
-        shares = F.split(F.lit(" ".join(f"{s:.4f}" for s in self.shares)), " ").cast("array<double>")
-        return _form(url, host, path) | {"top_share": shares[_slot(host, 1)], "domain_share": shares[_slot(host, 2)]}
+    def features(self, pages: DataFrame, keep: list[str], url: str, host: str, path: str) -> DataFrame:
+        """The columns ``keep`` and the features; a suffix without labelled URLs has the overall share."""
+        made = _form(F.col(url), F.col(host), F.col(path))
+        suffixes = {"top_share": 1, "domain_share": 2}
+        wide = pages.select(
+            *keep,
+            *[column.cast("double").alias(f"feature_{f}") for f, column in made.items()],
+            *[_suffix(F.col(host), labels).alias(f"suffix_{f}") for f, labels in suffixes.items()],
+        )
+        for f in suffixes:
+            shares = self.shares.select(F.col("suffix").alias(f"suffix_{f}"), F.col("share").alias(f"feature_{f}"))
+            wide = wide.join(shares, f"suffix_{f}", "left").withColumn(f"feature_{f}", F.coalesce(f"feature_{f}", F.lit(self.overall)))
+        return wide.select(*keep, *[f"feature_{f}" for f in FEATURES])
 
     def score(self, pages: DataFrame, url: str, host: str, path: str) -> DataFrame:
         """``pages`` with ``blocked_chance``; the overall share where no trees could be trained."""
         if self.trees is None:
             return pages.withColumn("blocked_chance", F.lit(self.overall))
-        made = self.features(F.col(url), F.col(host), F.col(path))
         columns = pages.columns
-        wide = pages.select(*columns, *[made[f].cast("double").alias(f"feature_{f}") for f in FEATURES])
-        scored = self.trees.transform(_assembler().transform(wide))
+        scored = self.trees.transform(_assembler().transform(self.features(pages, columns, url, host, path)))
         return scored.select(*columns, vector_to_array("probability")[1].alias("blocked_chance"))
 
 
@@ -124,18 +131,17 @@ def train(labelled: DataFrame, seed: int = 7) -> UrlModel:
     marks = labelled.where("blocked is not null").select("url", "host", "path", F.col("blocked").cast("double").alias("label"))
     n, overall = marks.agg(F.count("label"), F.avg("label")).first()
     if not n or overall in (0.0, 1.0):
-        return UrlModel(None, [], 0.5 if overall is None else overall)
-    slots = F.explode(F.array_distinct(F.array(*[_slot(F.col("host"), k) for k in (1, 2)]))).alias("slot")
-    counted = marks.select(slots, "label").groupBy("slot").agg(F.count("label").alias("n"), F.sum("label").alias("blocked"))
-    shares = [overall] * SUFFIX_SLOTS
-    for r in counted.collect():
-        shares[r.slot] = (r.blocked + PRIOR * overall) / (r.n + PRIOR)
+        return UrlModel(None, None, 0.5 if overall is None else overall)
+    suffixes = F.explode(F.array_distinct(F.array(*[_suffix(F.col("host"), k) for k in (1, 2)]))).alias("suffix")
+    share = F.round((F.sum("label") + PRIOR * overall) / (F.count("label") + PRIOR), 4)
+    # Stored, so that their size is known when they are joined to the pages.
+    shares = stored(marks.select(suffixes, "label").groupBy("suffix").agg(share.alias("share")), "url-shares")
     model = UrlModel(None, shares, overall)
     sample = marks.orderBy(F.xxhash64("url"), "url").limit(MAX_LABELLED)
-    made = model.features(F.col("url"), F.col("host"), F.col("path"))
-    rows = sample.select("label", *[made[f].cast("double").alias(f"feature_{f}") for f in FEATURES])
+    # Sorted again after the joins, since the trees' split points depend on the order of rows.
+    rows = model.features(sample, ["label", "url"], "url", "host", "path").orderBy(F.xxhash64("url"), "url", "label")
     trees = GBTClassifier(maxIter=10, maxDepth=4, maxBins=32, stepSize=0.3, seed=seed, featuresCol="features", labelCol="label")
-    return UrlModel(trees.fit(_assembler().transform(rows)), model.shares, overall)
+    return UrlModel(trees.fit(_assembler().transform(rows)), shares, overall)
 
 
 def judge(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None = None, id: str = "page_id", url: str = "url") -> DataFrame:

@@ -359,6 +359,15 @@ def test_url_trees_learn_from_labelled_urls(spark):
     assert right / len(found) > 0.95
 
 
+def test_each_domain_has_its_own_share(spark):
+    """Invented domains, more than a small table of hashes could tell apart; every other one is blocked."""
+    site = F.concat(F.lit("site"), F.col("id"), F.lit(".org"))
+    marks = spark.range(9000).select(F.concat(F.lit("http://www."), site).alias("url"), F.concat(F.lit("www."), site).alias("host"), F.lit("").alias("path"), (F.col("id") % 2 == 1).alias("blocked"))
+    found = url_filter.train(marks).features(marks, ["blocked"], "url", "host", "path")
+    shares = found.groupBy("blocked", "feature_domain_share", "feature_top_share").count().collect()
+    assert sorted(map(tuple, shares)) == [(False, 0.4762, 0.5, 4500), (True, 0.5238, 0.5, 4500)]
+
+
 def test_quality_model_on_held_out_documents(spark):
     """Invented texts: bad ones shout in one part only."""
     draw = random.Random(4)
