@@ -62,10 +62,14 @@ def avg_rows_exact(spark, tables_dir):
 
 
 def avg_rows_from_stats(spark, tables_dir):
-    """The statistics are collected on the first call for a folder; ``reports.collect_statistics`` renews them."""
+    """The statistics are collected on the first call for a folder, and again if a stored table has none.
+
+    ``reports.collect_statistics`` renews them.
+    """
     statistics = f"aerobook_stats_{hashlib.md5(tables_dir.encode()).hexdigest()}"
-    if not spark.catalog.databaseExists(statistics):
-        reports.collect_statistics(spark, _db(spark, tables_dir), statistics)
+    db = _db(spark, tables_dir)
+    if not reports.has_statistics(spark, db, statistics):
+        reports.collect_statistics(spark, db, statistics)
     return reports.avg_rows_from_stats(spark, statistics)
 
 

@@ -3,6 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from aerobook import jobs
 from aerobook.operators import reports, search
 from aerobook.sources.tables import load_tables
 from tests.oracle import assert_same
@@ -134,3 +135,22 @@ def test_stats_average_covers_partitioned_tables(spark, scratch):
     reports.collect_statistics(spark, load_tables(spark, folder), "stats_of_parts")
     found = reports.avg_rows_from_stats(spark, "stats_of_parts").first()[0]
     assert found == pytest.approx(90 / 9)
+
+
+def test_statistics_are_completed_after_a_collection_that_broke_off(spark, sf001, scratch, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="broken-off-", dir=scratch)
+    for name in ("airports", "flights"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    real = type(spark).sql
+
+    def broken(self, query, *args, **options):
+        if query.startswith("ANALYZE") and ".flights" in query:
+            raise RuntimeError("stopped")
+        return real(self, query, *args, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "sql", broken)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.avg_rows_from_stats(spark, folder)
+    exact = sum(spark.read.parquet(f"{folder}/{name}.parquet").count() for name in ("airports", "flights")) / 9
+    assert jobs.avg_rows_from_stats(spark, folder).first()[0] == pytest.approx(exact)
