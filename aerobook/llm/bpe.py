@@ -17,9 +17,9 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField
 
@@ -40,12 +40,16 @@ def byte_letters() -> dict[str, int]:
 
 
 class ByteBpe:
-    """Encodes and decodes whole texts with a byte-level BPE file of the tokenizers library."""
+    """Encodes and decodes whole texts with a byte-level BPE file of the tokenizers library.
 
-    def __init__(self, path: str):
+    ``plain`` takes the strings of special tokens as ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         with open(path, encoding="utf-8") as file:
@@ -83,23 +87,20 @@ class ByteBpe:
 
     def _learn(self, fragments: list[bytes]) -> dict[bytes, bytes]:
         found = self.tokenizer.encode_batch_fast([f.decode() for f in fragments], add_special_tokens=False)
-        return {f: np.array(e.ids, dtype="<u4").tobytes() for f, e in zip(fragments, found, strict=True)}
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        fragments = self.fragments(text)
-        known = self.known
-        new = [f for f in set(fragments) if f not in known]
-        if not new:
-            return b"".join(map(known.__getitem__, fragments))
-        learned = self._learn(new)
-        if len(known) + len(new) > REMEMBERED:
-            known = known.copy()
+        return {f: array("I", e.ids).tobytes() for f, e in zip(fragments, found, strict=True)}
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text as packed unsigned 32-bit integers."""
+        cut = [self.fragments(t) if t else [] for t in texts]
+        new = set().union(*cut).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
-        ids = b"".join([known.get(f) or learned[f] for f in fragments])
-        self.known.update((f, i) for f, i in learned.items() if len(f) <= LONGEST_REMEMBERED)
+            new = set().union(*cut)
+        self.known |= self._learn(list(new))
+        ids = [b"".join(map(self.known.__getitem__, fragments)) for fragments in cut]
+        for fragment in new:
+            if len(fragment) > LONGEST_REMEMBERED:
+                del self.known[fragment]
         return ids
 
     def decode(self, ids: bytes) -> str:
@@ -107,27 +108,44 @@ class ByteBpe:
         return b"".join(map(self.entries.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
 
 
+def _coder(tokenizer_dir: str | None) -> ByteBpe:
+    return ByteBpe(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], FILE))
+
+
 def encode(docs: DataFrame, keep: list[str], text: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
     """``row`` with the columns ``keep`` and ``made.ids``, the token ids of the whole text as packed 32-bit integers.
 
     A null or empty text has no ids. Repeated rows are encoded like any other.
     ``tokenizer_dir`` defaults to ``TOKENIZER_DIR`` on the executors.
     """
-    fields = [StructField("ids", BinaryType(), False)]
 
     def make():
-        bpe = ByteBpe(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], FILE))
-        return lambda texts: ([bpe.encode(t) for t in texts],)
+        coder = _coder(tokenizer_dir)
+        return lambda texts: (coder.encode(texts),)
 
-    return map_texts(docs, text, keep, fields, make)
+    return map_texts(docs, text, keep, [StructField("ids", BinaryType(), False)], make)
 
 
 def decode(encoded: DataFrame, keep: list[str], ids: str = "ids", tokenizer_dir: str | None = None) -> DataFrame:
     """``row`` with the columns ``keep`` and ``made.text``, the text that the packed ids stand for; null ids give an empty text."""
-    fields = [StructField("text", StringType(), False)]
 
     def make():
-        bpe = ByteBpe(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], FILE))
-        return lambda packed: (pa.array([bpe.decode(i) for i in packed], pa.string()),)
+        coder = _coder(tokenizer_dir)
+        return lambda packed: ([coder.decode(i) for i in packed],)
+
+    return map_texts(encoded, ids, keep, [StructField("text", StringType(), False)], make)
+
+
+def round_trip(docs: DataFrame, keep: list[str], text: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
+    """``encode`` and ``decode`` in one pass: ``row`` with the columns ``keep``, ``made.ids`` and ``made.text``."""
+
+    def make():
+        coder = _coder(tokenizer_dir)
+
+        def work(texts: list[bytes]) -> tuple:
+            ids = coder.encode(texts)
+            return ids, [coder.decode(i) for i in ids]
+
+        return work
 
-    return map_texts(encoded, ids, keep, fields, make)
+    return map_texts(docs, text, keep, [StructField("ids", BinaryType(), False), StructField("text", StringType(), False)], make)

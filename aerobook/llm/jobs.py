@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerobook.llm import bpe, decontamination, licenses, quality_model, quality_rules, simhash, substring_dedup, suffix_dedup, token_counts, url_filter
+from aerobook.llm import (
+    alignment, bpe, decontamination, inner_products, licenses, quality_model, quality_rules, simhash, spelling, substring_dedup, suffix_dedup,
+    token_counts, url_filter,
+)
 from aerobook.llm.storage import new_location, stored
 
 TOKEN_LIMIT = 4096
@@ -48,12 +51,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's token ids and the text decoded from them, as digests."""
-    encoded = bpe.encode(table(spark, tables_dir, "documents"), ["doc_id"]).select("row.doc_id", "made.ids")
-    decoded = bpe.decode(encoded, ["doc_id", "ids"])
-    return decoded.select(
+    coded = bpe.round_trip(table(spark, tables_dir, "documents"), ["doc_id"])
+    return coded.select(
         "row.doc_id",
-        (F.octet_length("row.ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(F.col("row.ids"), 256).alias("ids_sha256"),
+        (F.octet_length("made.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("made.ids", 256).alias("ids_sha256"),
         F.sha2("made.text", 256).alias("decoded_sha256"),
     )
 
@@ -119,3 +121,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_model.train(docs, labels.where(~held_out))
     scored = quality_model.score(docs, model, ["doc_id"]).select("row.doc_id", "made.score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every longer word of the documents with its more common spelling, if it has one."""
+    return spelling.variants(table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth embedding the five others with the largest inner product."""
+    return inner_products.largest_inner_products(table(spark, tables_dir, "embeddings"), lambda i: i % 50 == 0)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the tokens of two tokenizers agree on each document."""
+    return alignment.align_tokenizers(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")

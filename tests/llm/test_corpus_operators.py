@@ -281,8 +281,9 @@ def test_bpe_on_random_characters():
     for _ in range(3000):
         text = "".join(draw.choices("aA1é  \n\t'’s.,!?\u00a0\u2003\u3000\x85日🙂<|>½\u0301", k=draw.randint(1, 14)))
         want = coder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(coder.encode(text.encode()), "<u4").tolist() == want, repr(text)
-        assert coder.decode(coder.encode(text.encode())) == text
+        (ids,) = coder.encode([text.encode()])
+        assert np.frombuffer(ids, "<u4").tolist() == want, repr(text)
+        assert coder.decode(ids) == text
 
 
 @needs_tokenizers
