@@ -29,7 +29,7 @@ from aerobook.llm.storage import stored
 from aerobook.llm.texts import parts_of, prefer_small_batches
 
 #: Text that is aligned at a time.
-PART_BYTES = 2_000_000
+PART_BYTES = 1_000_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 ALIGNED = (
     "content binary, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "

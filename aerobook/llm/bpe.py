@@ -28,6 +28,8 @@ from aerobook.llm.texts import map_texts
 FILE = "byte_bpe_50k.json"
 #: Fragments kept per task with their ids; when full, the table starts anew.
 REMEMBERED = 400_000
+#: Fragments handed to the library at a time: its results take many times their size.
+LEARNED_AT_ONCE = 2_000
 #: Fragments above this length are encoded each time.
 LONGEST_REMEMBERED = 64
 
@@ -46,6 +48,8 @@ class ByteBpe:
     """
 
     def __init__(self, path: str, plain: bool = False):
+        # A task has one core, and every further thread its own memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -86,8 +90,12 @@ class ByteBpe:
         return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)], strict=True)]
 
     def _learn(self, fragments: list[bytes]) -> dict[bytes, bytes]:
-        found = self.tokenizer.encode_batch_fast([f.decode() for f in fragments], add_special_tokens=False)
-        return {f: array("I", e.ids).tobytes() for f, e in zip(fragments, found, strict=True)}
+        learned = {}
+        for start in range(0, len(fragments), LEARNED_AT_ONCE):
+            some = fragments[start : start + LEARNED_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([f.decode() for f in some], add_special_tokens=False)
+            learned |= {f: array("I", e.ids).tobytes() for f, e in zip(some, found, strict=True)}
+        return learned
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as packed unsigned 32-bit integers."""
