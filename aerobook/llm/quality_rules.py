@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField
 
+from aerobook.llm.storage import stored
 from aerobook.llm.texts import covered, map_texts, window_classes
 
 WINDOW = 8
@@ -214,15 +215,15 @@ def judge(
     more than once counts as good only if all its labels do, and null labels
     are ignored. Null texts count as empty and fail. Null strata form a
     stratum of their own. Repeated rows are judged alike. ``storage`` stores
-    the signals so that they are computed once; without it they are computed
-    for the labelled documents and again for the result, which suits wide rows.
+    all columns with the signals, so that these are computed once; without it
+    only the signals are stored, and computed again for the result, which suits wide rows.
     """
     columns = list(dict.fromkeys([*keep, id, stratum]))
     described = signals(docs, columns, text)
     if storage:
         narrow = described = storage(described)
     else:
-        narrow = signals(docs, [id, stratum], text)
+        narrow = stored(signals(docs, [id, stratum], text), "signals")
     marks = labels.where("quality is not null").groupBy(F.col(id).alias("id")).agg((F.min("quality") > 0).alias("good"))
     passes = narrow.where(~base_failed(F.col("made")))
     labelled = passes.select(

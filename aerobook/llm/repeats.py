@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +33,9 @@ from pyspark.sql import functions as F
 from aerobook.llm.texts import parts_of, prefer_small_batches
 
 #: Text that gives one bucket; its packed strings take about three times as much.
-BUCKET_BYTES = 8_000_000
+BUCKET_BYTES = 4_000_000
 #: Text that is packed at a time.
-PART_BYTES = 8_000_000
+PART_BYTES = 4_000_000
 #: Text that is hashed at a time.
 HASHED_BYTES = 1_000_000
 #: Common grams are counted in one of so many pieces of text, and a piece has so many bytes at most.
@@ -259,6 +260,13 @@ def repeated_spans(docs: DataFrame, grams: Callable, cut: Callable, merge: Calla
     return spans.groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches whose second column, ``text``, has few bytes each, however many a batch of Spark's holds."""
+    for batch in batches:
+        for start, end in parts_of(pc.binary_length(batch.column(1)).to_pylist(), HASHED_BYTES):
+            yield batch.slice(start, end - start)
+
+
 def joined_spans(spans: list[dict]) -> list[tuple[int, int]]:
     """The spans in order; those that overlap or touch become one."""
     joined: list[list[int]] = []

@@ -171,31 +171,36 @@ def _later_exactly(joined, starts, ends, word, ids, place, width: int) -> np.nda
     return np.array(sorted(later), dtype=np.int64)
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts, removed, kept = [], [], []
-        for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            words = text.split()
-            counts.append(len(words))
-            for start, end in reversed(repeats.joined_spans(spans or [])):
-                del words[start:end]
-            removed.append(counts[-1] - len(words))
-            kept.append(b" ".join(words))
-        made = pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-            names=["n_words", "n_removed", "text"],
-        )
-        yield pa.RecordBatch.from_arrays([batch.column(0), made], names=["row", "made"])
+def _remove(tidy: bool) -> Callable:
+    """Takes the repeated spans out of the texts; ``tidy`` joins the words of the others by single spaces too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in repeats.in_parts(batches):
+            counts, removed, kept = [], [], []
+            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                words = text.split()
+                counts.append(len(words))
+                for start, end in reversed(repeats.joined_spans(spans or [])):
+                    del words[start:end]
+                removed.append(counts[-1] - len(words))
+                kept.append(b" ".join(words) if tidy or removed[-1] else text)
+            made = pa.StructArray.from_arrays(
+                [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
+                names=["n_words", "n_removed", "text"],
+            )
+            yield pa.RecordBatch.from_arrays([batch.column(0), made], names=["row", "made"])
+
+    return run
 
 
 def remove_repeated_words(
-    docs: DataFrame, keep: list[str], id: str = "doc_id", text: str = "text", width: int = 20
+    docs: DataFrame, keep: list[str], id: str = "doc_id", text: str = "text", width: int = 20, tidy: bool = True
 ) -> DataFrame:
     """``row`` (the columns ``keep``) and ``made``: ``n_words``, ``n_removed`` and the ``text`` that is left.
 
     Words end at ASCII white space and are compared unchanged. All windows are
     judged on the input. The text that is left has its words joined by single
-    spaces. Null texts have no words; a null id comes before all others. Rows
+    spaces; without ``tidy``, a text that loses nothing stays as it is. Null texts have no words; a null id comes before all others. Rows
     that repeat an id are ordered as if they were one document, so identical
     rows leave each other alone.
     """
@@ -204,4 +209,4 @@ def remove_repeated_words(
     kept = F.struct(*[F.col("row")[c].alias(c) for c in keep]).alias("row")
     found = rows.select("id", "text_hash", "text", kept).join(spans, ["id", "text_hash"], "left").select("row", "text", "spans")
     made = StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("text", StringType())])
-    return found.mapInArrow(_remove, StructType([found.schema["row"], StructField("made", made, False)]))
+    return found.mapInArrow(_remove(tidy), StructType([found.schema["row"], StructField("made", made, False)]))

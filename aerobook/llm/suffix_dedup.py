@@ -295,7 +295,7 @@ def _repeated_windows(width: int):
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in repeats.in_parts(batches):
         sizes, removed, counts, kept = [], [], [], []
         for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
             joined = repeats.joined_spans(spans or [])
