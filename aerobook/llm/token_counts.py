@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 from pyspark.sql.utils import AnalysisException
 
+from aerobook.llm.storage import stored
 from aerobook.llm.texts import map_texts
 
 FILE = "piece_bpe_32k.model"
@@ -73,4 +74,6 @@ def count_tokens(
     counted.select("row.content", F.lit(version).alias("tokenizer"), "made.n_tokens").write.mode("append").parquet(cache)
 
     counts = read_cache(spark, cache).where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
+    # Spark splits the rows of a text that very many documents share only if both sides are read as they are.
+    counts = stored(counts.join(sized.select("content"), "content", "left_semi"), "counts")
     return sized.join(counts, "content").select("id", "n_bytes", "n_tokens")
