@@ -27,11 +27,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes passages that stand earlier in the corpus; documents without a change keep their text as it is."""
-    made = substring_dedup.remove_repeated_words(docs, docs.columns)
-    text = F.when(F.col("made.n_removed") > 0, F.col("made.text")).otherwise(F.col("row.text"))
-    new = {"text": text, "n_chars": F.when(F.col("made.n_removed") > 0, F.length("made.text").cast("long")).otherwise(F.col("row.n_chars"))}
-    return made.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    """Removes passages that stand earlier in the corpus; documents without a change keep their text as it is.
+
+    A null text becomes an empty one.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    made = substring_dedup.remove_repeated_words(docs, others, tidy=False)
+    changed = F.when(F.col("made.n_removed") > 0, F.length("made.text").cast("long")).otherwise(F.col("row.n_chars"))
+    new = {"text": F.col("made.text"), "n_chars": changed}
+    return made.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
