@@ -17,6 +17,7 @@ from aerobook.operators import audit
 from aerobook.schema import SCHEMAS, relaxed
 from aerobook.sources.tables import Tables
 from aerobook.streaming import state
+from aerobook.streaming.arrivals import first_arrivals, new_arrivals
 
 PROGRESS_SCHEMA = "audit_count bigint"
 AUDIT_SCHEMA = relaxed(SCHEMAS["audit_log"])
@@ -31,22 +32,17 @@ def apply_batch(spark: SparkSession, db: Tables, out: str, batch: DataFrame, bat
     else:
         snapshot = spark.read.parquet(state.batch_path(out, "snapshot", prev))
         logged = progress["audit_count"]
-    changes = state.not_yet_seen(batch, out, "handled", "seq bigint", "seq", batch_id).persist()
-    try:
-        state.write_batch(changes.select("seq").distinct(), out, "handled", batch_id)
-        new_snapshot, log, rejected = audit.apply_changes(
-            db.with_table("airports", snapshot),
-            changes,
-            audit_start=logged + 1,
-            in_use=spark.read.parquet(f"{out}/base/in_use"),
-        )
-        state.write_batch(log, out, "audit", batch_id)
-        state.write_batch(rejected, out, "rejected", batch_id)
-        state.write_batch(new_snapshot, out, "snapshot", batch_id)
-        written = spark.read.parquet(state.batch_path(out, "audit", batch_id)).count()
-        state.commit(spark, out, batch_id, {"audit_count": logged + written}, PROGRESS_SCHEMA)
-    finally:
-        changes.unpersist()
+    changes = state.stored_batch(new_arrivals(batch).drop("arrival"), out, "handled", batch_id)
+    new_snapshot, log, rejected = audit.apply_changes(
+        db.with_table("airports", snapshot),
+        changes,
+        audit_start=logged + 1,
+        in_use=spark.read.parquet(f"{out}/base/in_use"),
+    )
+    written = state.stored_batch(log, out, "audit", batch_id).count()
+    state.write_batch(rejected, out, "rejected", batch_id)
+    state.write_batch(new_snapshot, out, "snapshot", batch_id)
+    state.commit(spark, out, batch_id, {"audit_count": logged + written}, PROGRESS_SCHEMA)
 
 
 def start_airport_audit_stream(
@@ -54,9 +50,8 @@ def start_airport_audit_stream(
 ) -> StreamingQuery:
     """Start the stream; its tables live under ``out`` and its progress under ``checkpoint``."""
     spark = db.spark
-    writer = changes.writeStream.foreachBatch(lambda df, b: apply_batch(spark, db, out, df, b)).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = first_arrivals(changes, "seq").writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda df, b: apply_batch(spark, db, out, df, b))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

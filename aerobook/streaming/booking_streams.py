@@ -2,14 +2,16 @@
 
 Both streams decide each micro-batch with the batch operator. The state a
 batch needs from earlier ones is the tickets they created, which each batch
-appends to its own folder, the ids already decided, and the next ticket id
-in a progress row. A request whose id was decided before is a redelivery and
-is skipped: a decision, once written, never changes. A request that arrives
-late is decided when it arrives, after those that were there first.
-
-Where requests arrive in request_id order, deciding batch by batch equals
-deciding the whole table at once: flights only fill up, so anything an earlier batch refused as full stays full, and
-every seat it accepted is among the tickets the next batch sees. The stored
+appends to its own folder, and the next ticket id in a progress row. A request
+whose id arrived before is a redelivery and is skipped (see ``arrivals``): a
+decision, once written, never changes.
+
+Reservations are decided one at a time in the order of arrival, whatever their
+ids, so a late request comes after those that were there first. How the stream
+is cut into batches makes no difference: flights only fill up, so anything an
+earlier batch refused as full stays full, and every seat it accepted is among
+the tickets the next batch sees. Where requests arrive in request_id order,
+the outcome is that of the batch job. The stored
 tickets are summarized once (sold per flight, held seats) at the first
 batch; later batches add only the tickets the stream itself created.
 """
@@ -24,6 +26,7 @@ from aerobook.operators import booking
 from aerobook.schema import SCHEMAS, relaxed
 from aerobook.sources.tables import Tables
 from aerobook.streaming import state
+from aerobook.streaming.arrivals import first_arrivals, new_arrivals
 
 PROGRESS_SCHEMA = "next_ticket_id bigint"
 TICKETS_SCHEMA = relaxed(SCHEMAS["tickets"])
@@ -55,40 +58,34 @@ def _base_summary(spark: SparkSession, db: Tables, out: str, first_batch: bool)
     )
 
 
+def _finish(spark: SparkSession, out: str, batch_id: int, decided: DataFrame, table: str, next_id: int) -> None:
+    """Stores what a batch decided and the tickets it created, and commits it."""
+    stored = state.stored_batch(decided, out, table, batch_id)
+    state.write_batch(booking.accepted_tickets(stored), out, "tickets", batch_id)
+    top = stored.agg(F.max("ticket_id")).first()[0]
+    state.commit(spark, out, batch_id, {"next_ticket_id": next_id if top is None else top + 1}, PROGRESS_SCHEMA)
+
+
 def reserve_batch(spark: SparkSession, db: Tables, out: str, batch: DataFrame, batch_id: int) -> None:
     prev, _ = state.read_progress(spark, out, batch_id)
     next_id = _next_ticket_id(spark, db, out, batch_id)
-    requests = state.not_yet_seen(batch, out, "decisions", DECISIONS_SCHEMA, "request_id", batch_id).persist()
-    try:
-        earlier = state.read_committed(spark, out, "tickets", TICKETS_SCHEMA, upto=batch_id)
-        summary = booking.add_tickets(_base_summary(spark, db, out, prev is None), earlier, next_id)
-        decisions, _ = booking.reserve_seats(db, requests, summary=summary)
-        state.write_batch(decisions, out, "decisions", batch_id)
-        stored = spark.read.parquet(state.batch_path(out, "decisions", batch_id))
-        new = booking.accepted_tickets(stored)
-        state.write_batch(new, out, "tickets", batch_id)
-        top = stored.agg(F.max("ticket_id")).first()[0]
-        state.commit(spark, out, batch_id, {"next_ticket_id": next_id if top is None else top + 1}, PROGRESS_SCHEMA)
-    finally:
-        requests.unpersist()
+    requests = state.stored_batch(new_arrivals(batch), out, "requests", batch_id)
+    earlier = state.read_committed(spark, out, "tickets", TICKETS_SCHEMA, upto=batch_id)
+    summary = booking.add_tickets(_base_summary(spark, db, out, prev is None), earlier, next_id)
+    decisions, _ = booking.reserve_seats(db, requests, summary=summary, order="arrival")
+    _finish(spark, out, batch_id, decisions, "decisions", next_id)
 
 
 def book_batch(spark: SparkSession, db: Tables, out: str, batch: DataFrame, batch_id: int, seed: int) -> None:
     next_id = _next_ticket_id(spark, db, out, batch_id)
-    requests = state.not_yet_seen(batch, out, "bookings", BOOKINGS_SCHEMA, "request_id", batch_id).persist()
-    try:
-        bookings, _ = booking.book_tickets(db, requests, seed=seed, start=next_id)
-        state.write_batch(bookings, out, "bookings", batch_id)
-        stored = spark.read.parquet(state.batch_path(out, "bookings", batch_id))
-        state.write_batch(booking.accepted_tickets(stored), out, "tickets", batch_id)
-        top = stored.agg(F.max("ticket_id")).first()[0]
-        state.commit(spark, out, batch_id, {"next_ticket_id": next_id if top is None else top + 1}, PROGRESS_SCHEMA)
-    finally:
-        requests.unpersist()
+    requests = state.stored_batch(new_arrivals(batch), out, "requests", batch_id)
+    bookings, _ = booking.book_tickets(db, requests, seed=seed, start=next_id)
+    _finish(spark, out, batch_id, bookings, "bookings", next_id)
 
 
 def _start(requests: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = requests.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    arrivals = first_arrivals(requests, "request_id")
+    writer = arrivals.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 
 
-def reserve_one_at_a_time(requests, tickets, flights, planes, passengers):
-    """Statuses and ticket ids of the seat procedure called once per request in request_id order."""
+def reserve_one_at_a_time(requests, tickets, flights, planes, passengers, as_stored=False):
+    """Statuses and ticket ids of the seat procedure called once per request in request_id order, or as stored."""
     cap_of_plane = {p["id"]: p["capacity"] for p in planes}
     flight_plane = {f["id"]: f["plane_id"] for f in flights}
     passenger_ids = {p["id"] for p in passengers}
@@ -23,7 +23,8 @@ def reserve_one_at_a_time(requests, tickets, flights, planes, passengers):
                 seats.add((t["flight_id"], t["seat_number"]))
     next_id = max([t["id"] for t in tickets], default=0) + 1
     out = {}
-    for r in sorted({r["request_id"]: r for r in requests}.values(), key=lambda r: r["request_id"]):
+    once = {r["request_id"]: r for r in requests}.values()
+    for r in once if as_stored else sorted(once, key=lambda r: r["request_id"]):
         fid, pid, seat, price = r["flight_id"], r["passenger_id"], r["seat_number"], r["price"]
         plane = flight_plane.get(fid) if fid is not None else None
         cap = cap_of_plane.get(plane) if plane is not None else None

@@ -154,3 +154,18 @@ def test_statistics_are_completed_after_a_collection_that_broke_off(spark, sf001
             jobs.avg_rows_from_stats(spark, folder)
     exact = sum(spark.read.parquet(f"{folder}/{name}.parquet").count() for name in ("airports", "flights")) / 9
     assert jobs.avg_rows_from_stats(spark, folder).first()[0] == pytest.approx(exact)
+
+
+def test_statistics_beside_temporary_views(spark, sf001):
+    """Views of the session are listed with every database, also one that has the name of a table."""
+    db = load_tables(spark, sf001)
+    db.planes.limit(1).createOrReplaceTempView("flights")
+    db.planes.createOrReplaceTempView("seen_planes")
+    try:
+        reports.collect_statistics(spark, db, "stats_beside_views")
+        assert reports.has_statistics(spark, db, "stats_beside_views")
+        exact = reports.avg_rows_exact(db).first()[0]
+        assert reports.avg_rows_from_stats(spark, "stats_beside_views").first()[0] == pytest.approx(exact)
+    finally:
+        spark.catalog.dropTempView("flights")
+        spark.catalog.dropTempView("seen_planes")
