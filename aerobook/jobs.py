@@ -10,11 +10,12 @@ the result read back from there; the input tables are never modified.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerobook.operators import audit, booking, database, integrity, journeys, load, passengers, reports, search
+from aerobook.operators import audit, booking, database, integrity, journeys, load, passengers, reports, search, search_history, small_copy
 from aerobook.session import new_run_location, output_root
 from aerobook.plans.ordered import equal_shares
 from aerobook.sources import catalog, csv
@@ -323,6 +324,24 @@ def append_rows(spark, tables_dir):
     return load_tables(spark, tables_dir, appended=(out,)).tickets
 
 
+def availability_when_searched(spark, tables_dir):
+    return search_history.availability_when_searched(_db(spark, tables_dir))
+
+
+def search_behind_booking(spark, tables_dir):
+    return search_history.search_behind_booking(_db(spark, tables_dir))
+
+
+def small_test_copy(spark, tables_dir):
+    """Write a small copy of the seven loaded tables; return the ids that it holds."""
+    out = new_run_location(spark, "small_test_copy")
+    found = []
+    for name, rows in small_copy.small_copy(_db(spark, tables_dir)).items():
+        rows.write.parquet(table_path(out, name))
+        found.append(read_table(spark, out, name).select(F.lit(name).alias("table_name"), "id").distinct())
+    return reduce(DataFrame.unionByName, found)
+
+
 # Airport changes -----------------------------------------------------------
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aerobook.functions.draws import draw, draw_int
 from aerobook.plans.ordered import consecutive_ids
+from aerobook.plans.sample import lowest_draws
 from aerobook.sources.tables import Tables
 
 # Invented syllables for place names: a place is a head plus a tail.
@@ -167,11 +168,10 @@ def gen_baggage(db: Tables, n: int | None = None, seed: int = 0) -> DataFrame:
     n = total * 7 // 10 if n is None else n
     if n > total:
         raise ValueError(f"cannot put {n} bags on {total} tickets")
-    ranked = consecutive_ids(
-        tickets.withColumn("_key", draw(seed, "bag", "ticket_id")), "_key", "id", start=1, tie_cols=("ticket_id",)
-    )
+    chosen = lowest_draws(tickets.withColumn("_key", draw(seed, "bag", "ticket_id")), "_key", n, "ticket_id")
+    bags = consecutive_ids(chosen, "_key", "id", start=1, tie_cols=("ticket_id",))
     weight = (draw_int(seed, "weight", 500, 3000, "ticket_id") / 100).cast("decimal(5,2)")
-    return ranked.where(F.col("id") <= n).select("id", "ticket_id", weight.alias("weight"))
+    return bags.select("id", "ticket_id", weight.alias("weight"))
 
 
 GENERATED_TABLES = ("airports", "airlines", "planes", "flights", "passengers", "tickets", "baggage")

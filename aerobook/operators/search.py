@@ -232,13 +232,12 @@ def _usable(c: str):
     return F.col(c).isNotNull() & (F.col(c) != F.lit(""))
 
 
-def find_flights(db: Tables, searches: DataFrame | None = None, seed: int = 0) -> DataFrame:
-    """Answer every flight search: by a named route, else by flight number.
+def matching_flights(db: Tables, searches: DataFrame | None = None) -> DataFrame:
+    """``search_id`` and the details of each flight that it finds: by a named route, else by flight number.
 
     A usable route whose two names each match one airport wins over the
     number; a route name matching several airports makes the search fail
-    with no rows. Each match gets a price quote drawn per (search, flight)
-    and the flight's availability.
+    with no rows.
     """
     searches = db.flight_searches if searches is None else searches
     matches = airport_name_matches(db)
@@ -272,8 +271,16 @@ def find_flights(db: Tables, searches: DataFrame | None = None, seed: int = 0) -
         .join(details, F.col("_fn") == F.col("flight_number"))
         .drop("_fn")
     )
+    return route_hits.unionByName(number_hits)
+
+
+def find_flights(db: Tables, searches: DataFrame | None = None, seed: int = 0) -> DataFrame:
+    """Answer every flight search (see ``matching_flights``).
+
+    Each match gets a price quote drawn per (search, flight) and the flight's availability.
+    """
     sold = tickets_per_flight(db.tickets).withColumnRenamed("flight_id", "id")
-    hits = route_hits.unionByName(number_hits).join(sold, "id", "left")
+    hits = matching_flights(db, searches).join(sold, "id", "left")
     return hits.select(
         "search_id",
         *DETAIL_COLUMNS,
