@@ -409,7 +409,7 @@ def operate_booking_database(spark, tables_dir, runs=2):
     for run in range(runs):
         database.change_airports(spark, out, changes.where(change_run == run))
         database.reserve_seats(spark, out, requests.where(request_run == run))
-        database.add_discounts(spark, out)
+        database.add_discounts(spark, out, run)
     return database.table_sizes(spark, out)
 
 

@@ -120,5 +120,6 @@ def test_database_ends_alike_however_the_feeds_are_cut(spark, sf001, scratch):
         sizes = {r["table_name"]: (r["row_count"], r["max_id"]) for r in database.table_sizes(spark, place).collect()}
         assert sizes["discounts"][0] == sizes["discounts"][1] == len(bounds) * sizes["planes"][0]
         assert sizes["tickets"][0] > loaded
-        ends.append([Counter(rows_of(read_table(spark, place, t))) for t in ("airports", "tickets", "audit_log")])
+        held = database.tables(spark, place)
+        ends.append([Counter(rows_of(held.table(t))) for t in ("airports", "tickets", "audit_log")])
     assert ends[0] == ends[1]
