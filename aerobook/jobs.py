@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerobook.operators import audit, booking, database, integrity, journeys, load, passengers, reports, search, search_history, small_copy
+from aerobook.operators import audit, booking, database, integrity, journeys, load, passengers, rebooking, reports, search, search_history, small_copy
 from aerobook.session import new_run_location, output_root
 from aerobook.plans.ordered import equal_shares
 from aerobook.sources import catalog, csv
@@ -332,6 +332,16 @@ def search_behind_booking(spark, tables_dir):
     return search_history.search_behind_booking(_db(spark, tables_dir))
 
 
+def rebook_overbooked_passengers(spark, tables_dir):
+    """Move tickets off overbooked flights and write all tickets with their new flights; return the moves."""
+    db = _db(spark, tables_dir)
+    out = new_run_location(spark, "rebook_overbooked_passengers")
+    rebooking.rebook(db).write.parquet(table_path(out, "moves"))
+    moves = read_table(spark, out, "moves")
+    rebooking.moved_tickets(db, moves).write.parquet(table_path(out, "tickets"))
+    return moves
+
+
 def small_test_copy(spark, tables_dir):
     """Write a small copy of the seven loaded tables; return the ids that it holds."""
     out = new_run_location(spark, "small_test_copy")
@@ -475,6 +485,18 @@ def reservation_stream(spark, tables_dir):
     return booking_streams.decisions(spark, f"{run}/tables").select("request_id", "status", "ticket_id")
 
 
+def register_passengers(spark, tables_dir):
+    """Register the passengers in stored order, one for each email; return what was decided."""
+    from aerobook.schema import SCHEMAS, relaxed
+    from aerobook.streaming import registration_stream
+    from aerobook.streaming.sources import table_stream
+
+    run = new_run_location(spark, "register_passengers")
+    arriving = table_stream(spark, tables_dir, "passengers", relaxed(SCHEMAS["passengers"]))
+    registration_stream.start_registration_stream(spark, arriving, f"{run}/tables", f"{run}/checkpoint").awaitTermination()
+    return registration_stream.decisions(spark, f"{run}/tables")
+
+
 def booking_stream(spark, tables_dir):
     """Run web booking over the request stream; return the bookings it wrote."""
     from aerobook.streaming import booking_streams
