@@ -67,7 +67,8 @@ def count_tokens(
     sized = rows.select("id", "content", F.octet_length("text").cast("long").alias("n_bytes"))
     known = read_cache(spark, cache).where(F.col("tokenizer") == version)
 
-    missing = sized.groupBy("content").agg(F.min("id").alias("id")).join(known, "content", "left_anti")
+    distinct = stored(sized.groupBy("content").agg(F.min("id").alias("id")), "contents")
+    missing = distinct.join(known, "content", "left_anti")
     chosen = F.struct("content", "id")
     texts = rows.withColumn("key", chosen).join(missing.select(chosen.alias("key")), "key", "left_semi")
     counted = map_texts(texts, "text", ["content"], [StructField("n_tokens", LongType(), False)], _counter(path))
@@ -75,5 +76,5 @@ def count_tokens(
 
     counts = read_cache(spark, cache).where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
     # Spark splits the rows of a text that very many documents share only if both sides are read as they are.
-    counts = stored(counts.join(sized.select("content"), "content", "left_semi"), "counts")
+    counts = stored(counts.join(distinct.select("content"), "content"), "counts")
     return sized.join(counts, "content").select("id", "n_bytes", "n_tokens")
