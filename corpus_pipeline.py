@@ -17,12 +17,15 @@ from aerobook.llm.storage import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
+    """Drops documents that the quality rules reject, null and empty texts among them. Repeated rows are judged alike."""
     return quality_rules.keep_good(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
+    """Keeps one document of each group of near duplicates, that with the smallest id.
+
+    Of repeated rows one stays; all null and empty texts are one group.
+    """
     return simhash.keep_one_of_each(docs)
 
 
@@ -39,12 +42,12 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
+    """Drops documents that hold a passage of the benchmark; null and empty texts hold none and stay."""
     return decontamination.remove_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each remaining document's token ids, as packed 32-bit integers, and their number."""
+    """Each remaining document's token ids, as packed 32-bit integers, and their number; null and empty texts have none."""
     encoded = bpe.encode(docs, ["doc_id", "lang", "source"])
     return encoded.select("row.*", "made.ids", (F.octet_length("made.ids") / 4).cast("long").alias("n_tokens"))
 
