@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 ALPHANUMERIC = string.ascii_uppercase + string.digits
 LOWERCASE = string.ascii_lowercase
+SWAP_ROUNDS = 40
 
 
 def _key(c) -> Column:
@@ -42,6 +43,23 @@ def draw_char(seed: int, tag: str, alphabet: str, *keys) -> Column:
     return F.substring(F.lit(alphabet), (draw(seed, tag, *keys) % F.lit(len(alphabet)) + 1).cast("int"), 1)
 
 
+def shuffled(position: Column, size: Column | int, seed: int, tag: str, key: Column) -> Column:
+    """Where ``position`` (0 to size - 1) goes in a random permutation of that range, computed from the position alone.
+
+    Every value of ``key`` has a permutation of its own. In each round the
+    positions fall into pairs with a random sum (modulo ``size``), and a coin
+    per pair says whether its two members swap, so no two rows ever meet.
+    """
+
+    def swap_or_not(at: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(F.lit(f"{seed}:{tag}"), key, turn), size) - at, size)
+        coin = F.xxhash64(F.lit(f"{seed}:{tag}:coin"), key, turn, F.greatest(at, partner))
+        return F.when(F.pmod(coin, F.lit(2)) == 1, partner).otherwise(at)
+
+    size = (F.lit(size) if isinstance(size, int) else size).cast("bigint")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_ROUNDS)), position.cast("bigint"), swap_or_not)
+
+
 def draw_sql(seed: int, tag: str, *key_sql: str) -> str:
     """The same draw written as DuckDB SQL over key expressions."""
     keys = ", ".join(f"CAST({k} AS VARCHAR)" for k in key_sql)

@@ -423,6 +423,15 @@ def operate_booking_database(spark, tables_dir, runs=2):
     return database.table_sizes(spark, out)
 
 
+def find_flights_after_reservations(spark, tables_dir):
+    """Count the tickets once, reserve all requested seats, then answer every search from the counts and the new tickets."""
+    db = _db(spark, tables_dir)
+    out = new_run_location(spark, "find_flights_after_reservations")
+    database.store_counts(spark, out, db)
+    database.reserve_seats(spark, out, db.booking_requests, db)
+    return database.find_flights(spark, out, db.flight_searches, db)
+
+
 # Files -----------------------------------------------------------------------
 
 
@@ -516,8 +525,13 @@ def find_flights_stream(spark, tables_dir):
 
     db = _db(spark, tables_dir)
     run = new_run_location(spark, "find_flights_stream")
+    reports.tickets_per_flight(db.tickets).write.parquet(f"{run}/sold")
     query = search_stream.start_find_flights_stream(
-        db, _stream_input(spark, tables_dir, "flight_searches"), f"{run}/answers", f"{run}/checkpoint"
+        db,
+        _stream_input(spark, tables_dir, "flight_searches"),
+        f"{run}/answers",
+        f"{run}/checkpoint",
+        sold=spark.read.parquet(f"{run}/sold"),
     )
     query.awaitTermination()
     return spark.read.parquet(f"{run}/answers")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerobook.functions.draws import draw, draw_int
+from aerobook.functions.draws import draw, draw_int, shuffled
 from aerobook.plans.ordered import consecutive_ids
 from aerobook.plans.sample import lowest_draws
 from aerobook.sources.tables import Tables
@@ -133,30 +133,23 @@ def gen_tickets(db: Tables, seed: int = 0) -> DataFrame:
 
     Ticket t (0-based, lower flight ids first) takes position t mod P of
     round t div P, where each round is its own seeded shuffle of the P
-    passenger ids, so every passenger is used once before any repeats.
+    passenger ids, so every passenger is used once before any repeats. The
+    shuffle is computed per ticket; the pool is never built.
     """
     flights = db.flights.select(F.col("id").alias("flight_id")).distinct()
     per_flight = flights.withColumn("k", draw_int(seed, "tickets", 119, 179, "flight_id"))
     slots = per_flight.withColumn("slot", F.explode(F.sequence(F.lit(1), F.col("k")))).drop("k")
     tickets = consecutive_ids(slots, "flight_id", "id", start=1, tie_cols=("slot",))
-    passengers = db.passengers.select("id").distinct()
-    n_passengers = passengers.select(F.count(F.lit(1))).scalar()
-    n_tickets = per_flight.select(F.sum("k")).scalar()
-    rounds = passengers.withColumn(
-        "round", F.explode(F.sequence(F.lit(0), ((n_tickets - 1) / n_passengers).cast("bigint")))
-    )
-    shuffled = consecutive_ids(
-        rounds.withColumn("_key", F.col("round") * F.lit(1 << 32) + draw(seed, "pool", "round", "id")),
-        "_key",
-        "pos",
-        start=0,
-        tie_cols=("id",),
-    ).select(F.col("pos").alias("_pos"), F.col("id").alias("passenger_id"))
+    passengers = _ranked_ids(db.passengers).select(F.col("rank").alias("_rank"), F.col("id").alias("passenger_id"))
+    n_passengers = db.passengers.select(F.countDistinct("id")).scalar()
+    taken = F.col("id") - 1
+    in_pool = shuffled(taken % F.col("_pool"), F.col("_pool"), seed, "pool", F.floor(taken / F.col("_pool")))
     seat = F.concat(draw_int(seed, "row", 1, 30, "id").cast("string"), F.substring(F.lit(SEAT_LETTERS), (draw(seed, "col", "id") % 6 + 1).cast("int"), 1))
     price = (draw_int(seed, "price", 5000, 50000, "id") / 100).cast("decimal(10,2)")
     return (
-        tickets.withColumn("_pos", F.col("id") - 1)
-        .join(shuffled, "_pos")
+        tickets.withColumn("_pool", n_passengers)
+        .withColumn("_rank", in_pool)
+        .join(passengers, "_rank")
         .select("id", "flight_id", "passenger_id", seat.alias("seat_number"), price.alias("price"))
     )
 

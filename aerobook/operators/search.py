@@ -274,13 +274,14 @@ def matching_flights(db: Tables, searches: DataFrame | None = None) -> DataFrame
     return route_hits.unionByName(number_hits)
 
 
-def find_flights(db: Tables, searches: DataFrame | None = None, seed: int = 0) -> DataFrame:
+def find_flights(db: Tables, searches: DataFrame | None = None, seed: int = 0, sold: DataFrame | None = None) -> DataFrame:
     """Answer every flight search (see ``matching_flights``).
 
     Each match gets a price quote drawn per (search, flight) and the flight's availability.
+    ``sold`` (flight_id, tickets_sold) spares the count of all tickets.
     """
-    sold = tickets_per_flight(db.tickets).withColumnRenamed("flight_id", "id")
-    hits = matching_flights(db, searches).join(sold, "id", "left")
+    sold = tickets_per_flight(db.tickets) if sold is None else sold
+    hits = matching_flights(db, searches).join(sold.withColumnRenamed("flight_id", "id"), "id", "left")
     return hits.select(
         "search_id",
         *DETAIL_COLUMNS,

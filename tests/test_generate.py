@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from aerobook.functions.draws import shuffled
 from aerobook.operators import generate, integrity
 from aerobook.sources.tables import Tables, load_tables
 
@@ -55,6 +56,29 @@ def test_flights_tickets_baggage(spark, sf001):
     assert sorted(map(tuple, bags)) == sorted(map(tuple, again))
 
 
+def test_shuffle_is_a_permutation_of_its_own_for_each_key(spark):
+    for size in (1, 2, 7, 1000):
+        places = spark.range(3 * size).select((F.col("id") % size).alias("at"), F.expr(f"id div {size}").alias("key"))
+        found = places.select("key", "at", shuffled(F.col("at"), size, 5, "test", F.col("key")).alias("to")).collect()
+        orders = [[r.to for r in sorted(found) if r.key == key] for key in range(3)]
+        assert all(sorted(order) == list(range(size)) for order in orders)
+    assert len(set(map(tuple, orders))) == 3
+    # About one position stays in place, and neighbours are about a third of the range apart.
+    assert all(sum(at == to for at, to in enumerate(order)) < 8 for order in orders)
+    apart = [sum(abs(a - b) for a, b in zip(order, order[1:])) / size**2 for order in orders]
+    assert all(0.29 < a < 0.38 for a in apart)
+
+
+def test_every_passenger_flies_before_any_flies_again(spark):
+    flights = spark.createDataFrame([(i,) for i in (3, 5, 9)], "id long")
+    passengers = spark.createDataFrame([(7 * i,) for i in range(100)], "id long")
+    db = Tables(spark, None, {"flights": flights, "passengers": passengers.union(passengers.limit(5))})
+    flown = [r.passenger_id for r in generate.gen_tickets(db, seed=1).orderBy("id").collect()]
+    rounds = [flown[at : at + 100] for at in range(0, len(flown), 100)]
+    assert all(len(set(taken)) == len(taken) for taken in rounds)
+    assert set(rounds[0]) == set(rounds[1]) and rounds[0] != rounds[1]
+
+
 def test_generated_set_passes_every_check(spark, scratch):
     import tempfile
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerobook import jobs
-from aerobook.operators import audit, database, journeys, passengers, reports
+from aerobook.operators import audit, booking, database, journeys, passengers, reports, search
 from aerobook.schema import FEED_SCHEMAS, SCHEMAS, relaxed
 from aerobook.sources.tables import Tables, load_tables
 from tests.models import apply_one_at_a_time
@@ -123,3 +123,30 @@ def test_database_ends_alike_however_the_feeds_are_cut(spark, sf001, scratch):
         held = database.tables(spark, place)
         ends.append([Counter(rows_of(held.table(t))) for t in ("airports", "tickets", "audit_log")])
     assert ends[0] == ends[1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_counts_follow_the_reservations(spark, data_root, folder, scratch):
+    given = load_tables(spark, f"{data_root}/{folder}")
+    place = tempfile.mkdtemp(prefix="counts-", dir=scratch)
+    recount = lambda: Counter(rows_of(reports.tickets_per_flight(database.tables(spark, place, given).tickets)))
+    held = lambda: Counter(rows_of(database.tickets_sold(spark, place, given)))
+    assert held() == recount()
+    database.store_counts(spark, place, given)
+    for part in (0, 1):
+        before = held()
+        database.reserve_seats(spark, place, given.booking_requests.where(F.col("request_id") % 2 == part), given)
+        assert held() == recount() != before
+        read = database.tickets_sold(spark, place, given).inputFiles()
+        assert read and not any("tickets.parquet" in name for name in read)
+        # Only the reservations since the last count are read.
+        assert {name.split("/decisions/")[1].split("/")[0] for name in read if "/decisions/" in name} == {str(part)}
+        database.store_counts(spark, place, given)
+        assert held() == recount()
+
+
+def test_searches_after_reservations_see_the_new_tickets(spark, sf01):
+    given = load_tables(spark, sf01)
+    tickets = given.tickets.unionByName(booking.reserve_seats(given)[1])
+    want = Counter(rows_of(search.find_flights(given.with_table("tickets", tickets))))
+    assert Counter(rows_of(jobs.find_flights_after_reservations(spark, sf01))) == want
