@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 ALPHANUMERIC = string.ascii_uppercase + string.digits
 LOWERCASE = string.ascii_lowercase
-SWAP_ROUNDS = 40
+GRID_TURNS = 3
 
 
 def _key(c) -> Column:
@@ -46,18 +46,31 @@ def draw_char(seed: int, tag: str, alphabet: str, *keys) -> Column:
 def shuffled(position: Column, size: Column | int, seed: int, tag: str, key: Column) -> Column:
     """Where ``position`` (0 to size - 1) goes in a random permutation of that range, computed from the position alone.
 
-    Every value of ``key`` has a permutation of its own. In each round the
-    positions fall into pairs with a random sum (modulo ``size``), and a coin
-    per pair says whether its two members swap, so no two rows ever meet.
+    Every value of ``key`` has a permutation of its own. The range is laid out
+    as a nearly square grid. Turning each row of the grid by a random amount,
+    then each column, and so on, moves no two positions to one place. The
+    grid's last cells lie beyond the range, fewer than it is wide: a position
+    that lands there is moved again until it is back.
     """
-
-    def swap_or_not(at: Column, turn: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(F.lit(f"{seed}:{tag}"), key, turn), size) - at, size)
-        coin = F.xxhash64(F.lit(f"{seed}:{tag}:coin"), key, turn, F.greatest(at, partner))
-        return F.when(F.pmod(coin, F.lit(2)) == 1, partner).otherwise(at)
-
     size = (F.lit(size) if isinstance(size, int) else size).cast("bigint")
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_ROUNDS)), position.cast("bigint"), swap_or_not)
+    width = F.ceil(F.sqrt(size))
+    height = F.ceil(size / width)
+
+    def turned(place: Column, other: Column, turn: int, length: Column) -> Column:
+        return F.pmod(place + F.pmod(F.xxhash64(F.lit(f"{seed}:{tag}:{turn}"), key, other), length), length)
+
+    def moved(at: Column) -> Column:
+        column, row = at % width, F.floor(at / width)
+        for turn in range(GRID_TURNS):
+            column = turned(column, row, 2 * turn, width)
+            row = turned(row, column, 2 * turn + 1, height)
+        return row * width + column
+
+    back = lambda at: F.aggregate(
+        F.sequence(F.lit(1).cast("bigint"), width), at, lambda now, _: F.when(now < size, now).otherwise(moved(now))
+    )
+    first = moved(position.cast("bigint"))
+    return F.when(first < size, first).otherwise(back(first))
 
 
 def draw_sql(seed: int, tag: str, *key_sql: str) -> str:

@@ -148,7 +148,8 @@ def gen_tickets(db: Tables, seed: int = 0) -> DataFrame:
     price = (draw_int(seed, "price", 5000, 50000, "id") / 100).cast("decimal(10,2)")
     return (
         tickets.withColumn("_pool", n_passengers)
-        .withColumn("_rank", in_pool)
+        # Never null, or the join would compute it once more to drop nulls.
+        .withColumn("_rank", F.coalesce(in_pool, F.lit(-1)))
         .join(passengers, "_rank")
         .select("id", "flight_id", "passenger_id", seat.alias("seat_number"), price.alias("price"))
     )
