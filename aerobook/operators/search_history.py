@@ -1,54 +1,87 @@
 """What searches showed at their time, and which of them led to a booking.
 
-Both questions look back in time per flight or per passenger. Searches and
-requests are laid on one time line and counted in buckets (``plans.ordered``),
-so a popular flight or a group-booking desk is spread over many tasks.
+Both questions look back in time per flight or per passenger. Times are cut
+into buckets (``plans.ordered``), so a popular flight or a group-booking desk
+is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerobook.functions.rows import microseconds
 from aerobook.operators.reports import tickets_per_flight
-from aerobook.operators.search import FIND_FLIGHTS_SQL, availability_label, matching_flights
+from aerobook.operators.search import (
+    FIND_FLIGHTS_SQL,
+    availability_label,
+    flight_details_keyed,
+    matching_flights,
+)
 from aerobook.plans.materialize import materialize
-from aerobook.plans.ordered import balanced_buckets, latest_before, prefix_count
+from aerobook.plans.ordered import at_or_below, balanced_buckets, halving_steps, latest_before
 from aerobook.sources.tables import Tables
 
+SALES_PER_PIECE = 4096
+# The ends of the time line.
+FIRST, LAST = -(1 << 63), (1 << 63) - 1
+
 
 def _turn(time: str, second: int) -> Column:
     """A place on the time line; of two rows at one time, ``second`` says which comes after."""
     return (2 * microseconds(F.col(time)) + second).alias("turn")
 
 
-def _timed_matches(db: Tables) -> DataFrame:
-    """The flights that each search finds, with who searched and when."""
-    when = db.flight_searches.select("search_id", "passenger_id", "searched_at")
-    return matching_flights(db).select("search_id", F.col("id").alias("flight_id"), "plane_capacity").join(when, "search_id")
+def _sales_by_time(sales: DataFrame, per_piece: int = SALES_PER_PIECE) -> DataFrame:
+    """The sale times of each flight in ascending order, a busy flight's in several pieces.
+
+    A piece holds for the times from ``since`` to before ``until``; ``earlier`` sales came before its own.
+    """
+    sales = materialize(sales.select("flight_id", F.coalesce(microseconds(F.col("requested_at")), F.lit(FIRST)).alias("at")))
+    shares = balanced_buckets(sales, "at", per_piece)
+    pieces = sales.groupBy("flight_id").agg(F.ceil(F.count(F.lit(1)) / per_piece).alias("pieces"))
+    piece = F.floor(shares.of(F.col("at")) * F.col("pieces") / (len(shares.cuts) + 1)).alias("piece")
+    times = sales.join(pieces, "flight_id").groupBy("flight_id", piece).agg(F.sort_array(F.collect_list("at")).alias("times"))
+    in_order = Window.partitionBy("flight_id").orderBy("piece")
+    begins = F.element_at("times", 1)
+    return times.select(
+        "flight_id",
+        "times",
+        F.when(F.row_number().over(in_order) > 1, begins).alias("since"),
+        F.lead(begins).over(in_order).alias("until"),
+        F.sum(F.size("times")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+    )
 
 
 def availability_when_searched(db: Tables) -> DataFrame:
     """Each search's flights with the tickets sold by then: the stored ones, and a web booking for each earlier request.
 
     A request sells a ticket if its flight and passenger are known; capacity and seats are not checked.
+    Every flight brings its sale times along, so that the matches, by far the most rows, are counted where they arise.
     """
     flights, passengers = db.flights.select(F.col("id").alias("flight_id")), db.passengers.select(F.col("id").alias("passenger_id"))
     requests = db.booking_requests.select("request_id", "flight_id", "passenger_id", "requested_at").distinct()
     sales = requests.join(flights, "flight_id", "left_semi").join(passengers, "passenger_id", "left_semi")
-    seen = _timed_matches(db)
-    none = F.lit(None).cast("bigint")
-    events = materialize(
-        sales.select("flight_id", _turn("requested_at", 0), none.alias("search_id"), none.alias("plane_capacity")).unionByName(
-            seen.select("flight_id", _turn("searched_at", 1), "search_id", F.col("plane_capacity").cast("bigint"))
-        )
+    offered = (
+        flight_details_keyed(db)
+        .withColumnRenamed("id", "flight_id")
+        .join(tickets_per_flight(db.tickets), "flight_id", "left")
+        .join(_sales_by_time(sales), "flight_id", "left")
+        .withColumn("before", F.coalesce("tickets_sold", F.lit(0)) + F.coalesce("earlier", F.lit(0)))
+        .withColumn("since", F.coalesce("since", F.lit(FIRST)))
+        .withColumn("until", F.coalesce("until", F.lit(LAST)))
+        .withColumn("steps", halving_steps(F.coalesce(F.size("times"), F.lit(0))))
+    )
+    searches = db.flight_searches.withColumn("at", F.coalesce(microseconds(F.col("searched_at")), F.lit(FIRST)))
+    seen = matching_flights(db, searches, offered, keep=("search_id", "at"))
+    counted = seen.where((F.col("since") <= F.col("at")) & (F.col("at") < F.col("until"))).select(
+        "search_id",
+        "flight_id",
+        "plane_capacity",
+        (F.col("before") + at_or_below(F.col("times"), F.col("at"), F.col("steps"))).cast("bigint").alias("tickets_sold"),
     )
-    counted = prefix_count(events, ["flight_id"], "turn", F.col("search_id").isNull(), "booked", balanced_buckets(events, "turn"))
-    stored = tickets_per_flight(db.tickets)
-    sold = F.coalesce("tickets_sold", F.lit(0)) + F.col("booked")
-    return counted.where(F.col("search_id").isNotNull()).join(stored, "flight_id", "left").select(
-        "search_id", "flight_id", sold.alias("tickets_sold"), availability_label(sold, F.col("plane_capacity")).alias("availability")
+    return counted.select(
+        "search_id", "flight_id", "tickets_sold", availability_label(F.col("tickets_sold"), F.col("plane_capacity")).alias("availability")
     )
 
 
@@ -73,6 +106,12 @@ FROM counted
 """
 
 
+def _timed_matches(db: Tables) -> DataFrame:
+    """The flights that each search finds, with who searched and when."""
+    when = db.flight_searches.select("search_id", "passenger_id", "searched_at")
+    return matching_flights(db).select("search_id", F.col("id").alias("flight_id"), "plane_capacity").join(when, "search_id")
+
+
 def search_behind_booking(db: Tables) -> DataFrame:
     """For every booking request the last search, not after it, that showed its passenger its flight; NULL if none did.
 

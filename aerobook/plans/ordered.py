@@ -30,6 +30,19 @@ DEFAULT_ROWS_PER_BUCKET = 1 << 18
 MAX_BUCKETS = 1 << 16
 
 
+def halving_steps(size: Column) -> Column:
+    """The steps in which ``at_or_below`` searches an array of this size."""
+    rounds = F.ceil(F.log2(size + 1)).cast("int")
+    return F.when(size > 0, F.transform(F.sequence(rounds - 1, F.lit(0), F.lit(-1)), lambda i: F.pow(F.lit(2), i).cast("int"))).otherwise(
+        F.array().cast("array<int>")
+    )
+
+
+def at_or_below(ascending: Column, value: Column, steps: Column) -> Column:
+    """How many values of an ascending array are at or below ``value``, by binary search."""
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(ascending, at + step - 1) <= value, step).otherwise(0))
+
+
 @dataclass(frozen=True)
 class Buckets:
     """``cuts`` are the first keys of all buckets but the lowest, ascending."""
@@ -42,11 +55,7 @@ class Buckets:
             return F.lit(0).cast("bigint")
         cuts = F.array(*[F.lit(c).cast("bigint") for c in self.cuts])
         steps = [1 << i for i in reversed(range(len(self.cuts).bit_length()))]
-        return F.aggregate(
-            F.array(*[F.lit(s) for s in steps]),
-            F.lit(0),
-            lambda at, step: at + F.when(F.get(cuts, at + step - 1) <= order, step).otherwise(0),
-        ).cast("bigint")
+        return at_or_below(cuts, order, F.array(*[F.lit(s) for s in steps])).cast("bigint")
 
 
 def balanced_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:

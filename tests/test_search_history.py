@@ -49,3 +49,11 @@ def test_lowest_draws(spark, n):
     rows = spark.range(5000).withColumn("key", draw(3, "t", "id") % (1 << 20))
     found = sorted(map(tuple, lowest_draws(rows, "key", n, "id").select("key", "id").collect()))
     assert found == sorted(map(tuple, rows.select("key", F.col("id")).collect()))[:n]
+
+
+def test_what_a_flight_offers_is_known_before_searches_find_it(spark, sf001):
+    """Matches grow with searches times flights, so the join that forms them is the last one and nothing shuffles them."""
+    db = load_tables(spark, sf001)
+    for found in (search.find_flights(db), search_history.availability_when_searched(db)):
+        plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert "_number" in next(line for line in plan if "Join" in line)
