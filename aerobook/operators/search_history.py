@@ -14,9 +14,12 @@ from aerobook.functions.rows import microseconds
 from aerobook.operators.reports import tickets_per_flight
 from aerobook.operators.search import (
     FIND_FLIGHTS_SQL,
+    SOUGHT,
     availability_label,
+    by_route_and_number,
     flight_details_keyed,
     matching_flights,
+    sought_flights,
 )
 from aerobook.plans.materialize import materialize
 from aerobook.plans.ordered import at_or_below, balanced_buckets, halving_steps, latest_before
@@ -106,32 +109,28 @@ FROM counted
 """
 
 
-def _timed_matches(db: Tables) -> DataFrame:
-    """The flights that each search finds, with who searched and when."""
-    when = db.flight_searches.select("search_id", "passenger_id", "searched_at")
-    return matching_flights(db).select("search_id", F.col("id").alias("flight_id"), "plane_capacity").join(when, "search_id")
-
-
 def search_behind_booking(db: Tables) -> DataFrame:
     """For every booking request the last search, not after it, that showed its passenger its flight; NULL if none did.
 
     Of several searches at one time the highest id counts. Redelivered requests count once.
+    A flight is found by its route or by its number. So each request looks for its passenger's
+    last search for the one and for the other, and no search is joined with the flights it finds.
     """
-    keys = ["passenger_id", "flight_id"]
-    requests = db.booking_requests.select("request_id", *keys, "requested_at").distinct()
-    asked = requests.where(F.col("passenger_id").isNotNull() & F.col("flight_id").isNotNull())
-    shown = _timed_matches(db).join(asked.select(*keys), keys, "left_semi")
-    none = F.lit(None).cast("bigint")
-    events = materialize(
-        asked.select(*keys, _turn("requested_at", 1), "request_id", none.alias("search_id")).unionByName(
-            shown.select(*keys, _turn("searched_at", 0), none.alias("request_id"), "search_id")
-        )
+    requests = db.booking_requests.select("request_id", "passenger_id", "flight_id", "requested_at").distinct()
+    known = requests.where(F.col("passenger_id").isNotNull())
+    flights = by_route_and_number(flight_details_keyed(db)).select(F.col("id").alias("flight_id"), *SOUGHT).distinct()
+    asked = known.join(flights, "flight_id").select("passenger_id", *SOUGHT, _turn("requested_at", 1), F.struct(*requests.columns).alias("request"))
+    searches = db.flight_searches.where(F.col("passenger_id").isNotNull())
+    made = sought_flights(db, searches, ("search_id", "passenger_id", "searched_at")).select(
+        "passenger_id", *SOUGHT, _turn("searched_at", 0), "search_id"
     )
+    events = materialize(asked.unionByName(made, allowMissingColumns=True))
     search = F.when(F.col("search_id").isNotNull(), F.struct("turn", "search_id"))
-    found = latest_before(events, keys, "turn", search, "last", balanced_buckets(events, "turn"))
-    found = found.where(F.col("request_id").isNotNull()).select("request_id", F.col("last.search_id").alias("search_id"))
-    rest = requests.where(F.col("passenger_id").isNull() | F.col("flight_id").isNull())
-    return found.unionByName(rest.select("request_id", none.alias("search_id")))
+    found = latest_before(events, ["passenger_id", *SOUGHT], "turn", search, "last", balanced_buckets(events, "turn"))
+    found = found.where(F.col("request").isNotNull()).select("request.*", "last")
+    # Requests for unknown flights or by nobody found nothing, but count.
+    every = found.unionByName(requests, allowMissingColumns=True)
+    return every.groupBy(*requests.columns).agg(F.max("last").alias("last")).select("request_id", F.col("last.search_id").alias("search_id"))
 
 
 SEARCH_BEHIND_BOOKING_SQL = f"""

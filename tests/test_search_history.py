@@ -57,3 +57,19 @@ def test_what_a_flight_offers_is_known_before_searches_find_it(spark, sf001):
     for found in (search.find_flights(db), search_history.availability_when_searched(db)):
         plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
         assert "_number" in next(line for line in plan if "Join" in line)
+
+
+def test_looking_for_the_search_forms_no_matches(spark, sf001, monkeypatch):
+    """One passenger searches one route all the time, and every flight is on it."""
+    db = load_tables(spark, sf001)
+    names = db.airports.groupBy("name").agg(F.min("id").alias("id"), F.count("id").alias("n")).where("n = 1").orderBy("id").take(2)
+    route = {"departure": names[0], "arrival": names[1]}
+    flights = db.flights.withColumns({f"{side}_airport": F.lit(a["id"]) for side, a in route.items()})
+    searches = db.flight_searches.withColumns({f"{side}_name": F.lit(a["name"]) for side, a in route.items()})
+    one = {"passenger_id": F.lit(1).cast("bigint")}
+    db = db.with_table("flights", flights).with_table("flight_searches", searches.withColumns(one))
+    db = db.with_table("booking_requests", db.booking_requests.withColumns(one))
+    kept = []
+    monkeypatch.setattr(search_history, "materialize", lambda rows: kept.append(rows.count()) or rows)
+    assert search_history.search_behind_booking(db).where("search_id IS NOT NULL").count() > 0
+    assert sum(kept) <= 2 * db.booking_requests.count() + searches.count()
