@@ -150,7 +150,8 @@ def gen_tickets(db: Tables, seed: int = 0) -> DataFrame:
         tickets.withColumn("_pool", n_passengers)
         # Never null, or the join would compute it once more to drop nulls.
         .withColumn("_rank", F.coalesce(in_pool, F.lit(-1)))
-        .join(passengers, "_rank")
+        # Spark takes the tickets for as few as the flights, and would broadcast them.
+        .join(passengers.hint("merge"), "_rank")
         .select("id", "flight_id", "passenger_id", seat.alias("seat_number"), price.alias("price"))
     )
 

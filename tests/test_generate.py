@@ -107,3 +107,9 @@ def test_generated_csv_loads_back_typed(spark, scratch):
         back = load_csv(spark, name, f"{out}/{name}.csv")
         staged = db.table(name)
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, staged.select(*back.columns).collect())), name
+
+
+def test_generated_tickets_are_never_broadcast(spark, sf001):
+    """They are far more than the flights by whose size Spark judges them."""
+    plan = generate.gen_tickets(load_tables(spark, sf001))._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert "SortMergeJoin" in next(line for line in plan if "Join" in line)
