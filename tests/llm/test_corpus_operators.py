@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from aerobook.llm import (
@@ -169,6 +170,18 @@ def test_repeated_words_are_removed(docs, texts, nothing):
     assert substring_dedup.remove_repeated_words(nothing, ["doc_id"]).count() == 0
 
 
+def test_places_of_strings_travel_in_few_bytes():
+    n = 1000
+    number = np.arange(n, dtype=np.int64)
+    draws = np.random.default_rng(0).integers(0, 2**32, n)
+    packed = repeats.Strings([b"%d" % i for i in range(n)], draws.astype(np.uint64), number * 50, draws, number % 400, number % 9 + 20, number % 9, number % 2 == 0)
+    back = repeats.Strings.unpack([packed.pack(), packed.pack()])
+    assert back.texts == packed.texts * 2
+    assert all((a == np.r_[b, b]).all() and a.dtype == b.dtype for a, b in zip(back._columns(), packed._columns(), strict=True))
+    packed.texts = [b""] * n
+    assert len(zstandard.compress(packed.pack(), 3)) < 14 * n
+
+
 def test_repeated_words_with_equal_hashes_are_compared(docs, texts, monkeypatch):
     """With one hash for all windows, only the comparison of words tells them apart."""
     strings, *rest = substring_dedup._cut(20)([(t or "").encode() for t in texts])
