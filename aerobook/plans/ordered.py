@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 18
@@ -73,12 +73,14 @@ def equal_shares(df: DataFrame, order_col: str, n_buckets: int) -> Buckets:
     return Buckets(tuple(sorted({int(c) for c in cuts or ()})))
 
 
-def _join_carry(base: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
-    """Join the per-(key, bucket) carry column back, keys compared null-safely."""
-    cols = keys + ["_bucket"]
-    renamed = carry.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)], "_carry")
-    cond = [F.col(c).eqNullSafe(F.col(f"_c{i}")) for i, c in enumerate(cols)]
-    return base.join(renamed, cond).drop(*[f"_c{i}" for i in range(len(cols))])
+def _after_carry(base: DataFrame, carry: DataFrame, keys: list[str], value: str, order_col: str) -> tuple[DataFrame, WindowSpec]:
+    """``base`` with what each (key, bucket) carries as a row of its own, and the window of the rows before each.
+
+    The carried ``value`` stands first in its bucket, so one shuffle brings it and the rows together; ``_own`` marks the rows of ``base``.
+    """
+    carried = carry.where(F.col("_carry").isNotNull()).select(*keys, "_bucket", F.col("_carry").alias(value), F.lit(False).alias("_own"))
+    rows = base.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    return rows, Window.partitionBy(*keys, "_bucket").orderBy("_own", order_col).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def consecutive_ids(
@@ -126,12 +128,10 @@ def prefix_count(
     base = df.withColumn("_bucket", b.of(F.col(order_col))).withColumn("_flag", F.coalesce(flag, F.lit(False)).cast("long"))
     per = base.groupBy(*keys, "_bucket").agg(F.sum("_flag").alias("_n"))
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(earlier_buckets), F.lit(0)).alias("_carry"))
-    joined = _join_carry(base, carry, keys)
-    earlier_rows = Window.partitionBy(*keys, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return joined.withColumn(
-        out_col, (F.col("_carry") + F.coalesce(F.sum("_flag").over(earlier_rows), F.lit(0))).cast("bigint")
-    ).drop("_bucket", "_flag", "_carry")
+    carry = per.select(*keys, "_bucket", F.sum("_n").over(earlier_buckets).alias("_carry"))
+    rows, earlier = _after_carry(base, carry, keys, "_flag", order_col)
+    counted = rows.withColumn(out_col, F.coalesce(F.sum("_flag").over(earlier), F.lit(0)).cast("bigint"))
+    return counted.where("_own").drop("_bucket", "_flag", "_own")
 
 
 def latest_before(
@@ -153,8 +153,5 @@ def latest_before(
     per = base.groupBy(*keys, "_bucket").agg(F.max("_v").alias("_m"))
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per.select(*keys, "_bucket", F.max("_m").over(earlier_buckets).alias("_carry"))
-    joined = _join_carry(base, carry, keys)
-    earlier_rows = Window.partitionBy(*keys, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return joined.withColumn(out_col, F.greatest(F.col("_carry"), F.max("_v").over(earlier_rows))).drop(
-        "_bucket", "_v", "_carry"
-    )
+    rows, earlier = _after_carry(base, carry, keys, "_v", order_col)
+    return rows.withColumn(out_col, F.max("_v").over(earlier)).where("_own").drop("_bucket", "_v", "_own")

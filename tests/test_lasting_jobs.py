@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aerobook import jobs
 from aerobook.operators import audit, booking, database, journeys, passengers, reports, search
+from aerobook.plans.materialize import materialize
 from aerobook.schema import FEED_SCHEMAS, SCHEMAS, relaxed
 from aerobook.sources.tables import Tables, load_tables
 from tests.models import apply_one_at_a_time
@@ -150,3 +151,9 @@ def test_searches_after_reservations_see_the_new_tickets(spark, sf01):
     tickets = given.tickets.unionByName(booking.reserve_seats(given)[1])
     want = Counter(rows_of(search.find_flights(given.with_table("tickets", tickets))))
     assert Counter(rows_of(jobs.find_flights_after_reservations(spark, sf01))) == want
+
+
+def test_materialized_rows_are_stored_as_parquet(spark):
+    stored = materialize(spark.range(10).selectExpr("id", "CAST(NULL AS STRING) AS note", "named_struct('a', id) AS held"))
+    assert stored.inputFiles() and all(f.endswith(".parquet") for f in stored.inputFiles())
+    assert sorted(r["held"]["a"] for r in stored.collect()) == list(range(10))
