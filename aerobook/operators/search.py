@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerobook.functions.draws import draw_int, draw_int_sql
 from aerobook.operators.reports import tickets_per_flight
+from aerobook.plans.spread import spread
 from aerobook.sources.tables import Tables
 
 DETAIL_COLUMNS = (
@@ -401,7 +402,7 @@ def passenger_itinerary(db: Tables, passenger_id: int | None = None) -> DataFram
         "arrival_airport",
         "arrival_city",
     )
-    return t.distinct().join(f, "flight_id").select(*ITINERARY_COLUMNS)
+    return spread(t, "ticket_id").distinct().join(f, "flight_id").select(*ITINERARY_COLUMNS)
 
 
 PASSENGER_ITINERARY_SQL = """
