@@ -9,11 +9,12 @@ read back first, so a ticket of a rejected flight is rejected too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerobook.functions.rows import too_long
 from aerobook.plans.materialize import materialize
+from aerobook.plans.spread import spread
 from aerobook.schema import DECIMAL_5_2_BOUND, FOREIGN_KEYS, LOADED_TABLES, REQUIRED, SCHEMAS, TABLES, TEXT_LIMITS
 from aerobook.sources.tables import Tables, read_table, table_path
 
@@ -29,12 +30,13 @@ def _violation(cond, rule: str, column: str):
     return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
 
 
-def checked_rows(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """``rows`` (distinct stored rows) with a ``violations`` array of (rule, column_name).
+def checked_rows(table: str, stored: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of ``stored`` with a ``violations`` array of (rule, column_name).
 
-    Row-level rules are one projection; the set-level rules (an id on two
-    different rows, a repeated email, an orphan reference) first reduce the
-    table to the few offending keys, which are then joined back.
+    The rows are shuffled once, by id: that brings repeated rows together and
+    those that differ under one id. Repeated emails and orphan references are
+    found in their own columns alone and stored, so that Spark knows how few
+    they are when they are joined back.
     """
     checks = []
     required = LOAD_REQUIRED.get(table, ("id",) + REQUIRED[table])
@@ -45,25 +47,23 @@ def checked_rows(table: str, rows: DataFrame, parents: dict[str, DataFrame]) ->
     if table == "baggage":
         checks.append(_violation(F.abs(F.col("weight")) >= F.lit(DECIMAL_5_2_BOUND), "not_fit", "weight"))
 
-    clashing = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(
-        F.col("id").alias("_clash")
-    )
-    rows = rows.join(clashing, F.col("id") == F.col("_clash"), "left")
-    checks.append(_violation(F.col("_clash").isNotNull(), "primary_key", "id"))
+    alike = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    rows = spread(stored, "id").distinct().withColumn("_alike", alike)
+    checks.append(_violation(F.col("id").isNotNull() & (F.col("_alike") > 1), "primary_key", "id"))
     if table == "passengers":
-        first = (
-            rows.where(F.col("email").isNotNull())
+        first = materialize(
+            stored.where(F.col("email").isNotNull())
             .groupBy(F.col("email").alias("_email"))
-            .agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_holders"))
-            .where(F.col("_holders") > 1)
-            .drop("_holders")
+            .agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
+            .where(F.col("_first") < F.col("_last"))
+            .drop("_last")
         )
         rows = rows.join(first, F.col("email") == F.col("_email"), "left")
         checks.append(_violation(F.col("id") > F.col("_first"), "unique_email", "email"))
     for child, column, parent in FOREIGN_KEYS:
         if child == table and parent in parents:
-            refs = rows.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref")).distinct()
-            missing = refs.join(parents[parent].select(F.col("id").alias("_ref")), "_ref", "left_anti")
+            refs = stored.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref")).distinct()
+            missing = materialize(refs.join(parents[parent].select(F.col("id").alias("_ref")), "_ref", "left_anti"))
             flag = f"_orphan_{column}"
             rows = rows.join(missing.select(F.col("_ref").alias(flag)), F.col(column) == F.col(flag), "left")
             checks.append(_violation(F.col(flag).isNotNull(), "foreign_key", column))
@@ -72,7 +72,7 @@ def checked_rows(table: str, rows: DataFrame, parents: dict[str, DataFrame]) ->
 
 
 def table_violations(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Quarantine rows (table_name, id, rule, column_name) of one table; ``rows`` are distinct."""
+    """Quarantine rows (table_name, id, rule, column_name) of one table."""
     return (
         checked_rows(table, rows, parents)
         .select(F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"), F.explode("violations").alias("v"))
@@ -97,8 +97,8 @@ def load_airline_tables(db: Tables, location: str) -> DataFrame:
     accepted: dict[str, DataFrame] = {}
     quarantine_path = f"{location.rstrip('/')}/quarantine.parquet"
     for n, table in enumerate(LOADED_TABLES):
-        rows = db.table(table).select(*[f.name for f in SCHEMAS[table].fields]).distinct()
-        checked = materialize(checked_rows(table, rows, accepted))
+        stored = db.table(table).select(*[f.name for f in SCHEMAS[table].fields])
+        checked = materialize(checked_rows(table, stored, accepted))
         (
             checked.select(F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"), F.explode("violations").alias("v"))
             .select("table_name", "id", "v.rule", "v.column_name")
