@@ -1,3 +1,5 @@
+import glob
+import os
 import tempfile
 
 import pytest
@@ -102,6 +104,14 @@ def test_connecting_pairs_split_hub_matches_unsplit(spark):
     assert split.count() == expected
 
 
+def test_connecting_pairs_take_little_room_in_files(spark, scratch):
+    flights = [_flight(i, dep=1, arr=1) for i in range(1, 1001)]
+    folder = tempfile.mkdtemp(prefix="pairs-", dir=scratch) + "/pairs"
+    reports.connecting_flights(_db(spark, flights=flights)).write.parquet(folder)
+    assert spark.read.parquet(folder).count() == 999_000
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{folder}/*.parquet")) < 999_000
+
+
 def test_connection_counts_sum_to_pairs(spark, sf01):
     db = load_tables(spark, sf01)
     total = reports.connection_counts_by_airport(db).agg(F.sum("connecting_pairs")).first()[0]
