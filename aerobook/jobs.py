@@ -239,7 +239,8 @@ def quarantine_summary(spark, tables_dir):
     """How many rows the validated load rejects per table and rule; each load's counts are added to a lasting history."""
     db = _db(spark, tables_dir)
     out = new_run_location(spark, "quarantine_summary")
-    counts = load.quarantine_summary(load.load_airline_tables(db, out), db)
+    quarantine = load.load_airline_tables(db, out)
+    counts = load.quarantine_summary(quarantine, db, accepted=load_tables(spark, out))
     counts.write.parquet(f"{out}/summary.parquet")
     stored = spark.read.parquet(f"{out}/summary.parquet")
     marked = stored.withColumn("load", F.lit(out)).withColumn("loaded_at", F.current_timestamp())

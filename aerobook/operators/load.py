@@ -9,6 +9,8 @@ read back first, so a ticket of a rejected flight is rejected too.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +35,11 @@ def _violation(cond, rule: str, column: str):
 def checked_rows(table: str, stored: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """The distinct rows of ``stored`` with a ``violations`` array of (rule, column_name).
 
-    The rows are shuffled once, by id: that brings repeated rows together and
-    those that differ under one id. Repeated emails and orphan references are
-    found in their own columns alone and stored, so that Spark knows how few
-    they are when they are joined back.
+    Only ids are shuffled to find those on several rows. The rows of these ids
+    are then shuffled too, which brings repeated rows together and those that
+    differ under one id; all others stay where they are. Repeated ids and
+    emails and orphan references are found in their own columns alone and
+    stored, so that Spark knows how few they are when they are joined back.
     """
     checks = []
     required = LOAD_REQUIRED.get(table, ("id",) + REQUIRED[table])
@@ -47,8 +50,12 @@ def checked_rows(table: str, stored: DataFrame, parents: dict[str, DataFrame]) -
     if table == "baggage":
         checks.append(_violation(F.abs(F.col("weight")) >= F.lit(DECIMAL_5_2_BOUND), "not_fit", "weight"))
 
+    several = stored.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows"))
+    several = materialize(several.where((F.col("_rows") > 1) | F.col("_id").isNull()))
+    among = F.col("id").eqNullSafe(F.col("_id"))
     alike = F.count(F.lit(1)).over(Window.partitionBy("id"))
-    rows = spread(stored, "id").distinct().withColumn("_alike", alike)
+    repeated = spread(stored.join(several, among, "left_semi"), "id").distinct().withColumn("_alike", alike)
+    rows = stored.join(several, among, "left_anti").withColumn("_alike", F.lit(1).cast("bigint")).unionByName(repeated)
     checks.append(_violation(F.col("id").isNotNull() & (F.col("_alike") > 1), "primary_key", "id"))
     if table == "passengers":
         first = materialize(
@@ -89,16 +96,16 @@ def load_airline_tables(db: Tables, location: str) -> DataFrame:
     """Load the seven tables into ``location``; returns the quarantine read back.
 
     Writes each table's accepted rows, empty discounts and audit_log tables
-    and the quarantine table, parents first. Each table's rows are checked
-    once and stored; the quarantine and the accepted rows are both read
-    from that stored copy.
+    and the quarantine table, parents first. Nearly all rows are accepted, so
+    they are written once, as accepted rows; the quarantine is found in a pass
+    of its own.
     """
     spark = db.spark
     accepted: dict[str, DataFrame] = {}
     quarantine_path = f"{location.rstrip('/')}/quarantine.parquet"
     for n, table in enumerate(LOADED_TABLES):
         stored = db.table(table).select(*[f.name for f in SCHEMAS[table].fields])
-        checked = materialize(checked_rows(table, stored, accepted))
+        checked = checked_rows(table, stored, accepted)
         (
             checked.select(F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"), F.explode("violations").alias("v"))
             .select("table_name", "id", "v.rule", "v.column_name")
@@ -155,17 +162,22 @@ def _quarantine_sql() -> str:
 LOAD_QUARANTINE_SQL = _quarantine_sql()
 
 
-def quarantine_summary(quarantine: DataFrame, db: Tables) -> DataFrame:
+def quarantine_summary(quarantine: DataFrame, db: Tables, accepted: Tables | None = None) -> DataFrame:
     """(table_name, rule, rejected_rows, table_rows): distinct ids that break each rule, and all distinct ids of the table.
 
     A row that breaks a rule in several columns counts once; rules that reject nothing are absent.
+    With the ``accepted`` tables of the load, the ids of ``db`` need not be compared: each accepted
+    row has an id of its own, and all other ids are in the quarantine.
     """
-    rejected = quarantine.select("table_name", "rule", "id").distinct().groupBy("table_name", "rule")
-    ids = None
-    for table in LOADED_TABLES:
-        held = db.table(table).select(F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"))
-        ids = held if ids is None else ids.unionByName(held)
-    sizes = ids.distinct().groupBy("table_name").agg(F.count(F.lit(1)).alias("table_rows"))
-    return rejected.agg(F.count(F.lit(1)).alias("rejected_rows")).join(sizes, "table_name").select(
-        "table_name", "rule", "rejected_rows", "table_rows"
-    )
+    found = quarantine.select("table_name", "rule", "id").distinct()
+    rejected = found.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    ids = lambda table, rows: rows.select(F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"))
+    count = F.count(F.lit(1)).alias("table_rows")
+    if accepted is None:
+        every = reduce(DataFrame.unionByName, [ids(t, db.table(t)) for t in LOADED_TABLES])
+        sizes = every.distinct().groupBy("table_name").agg(count)
+    else:
+        held = [accepted.table(t).agg(count).select(F.lit(t).alias("table_name"), "table_rows") for t in LOADED_TABLES]
+        held.append(found.select("table_name", "id").distinct().groupBy("table_name").agg(count))
+        sizes = reduce(DataFrame.unionByName, held).groupBy("table_name").agg(F.sum("table_rows").alias("table_rows"))
+    return rejected.join(sizes, "table_name").select("table_name", "rule", "rejected_rows", "table_rows")

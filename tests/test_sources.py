@@ -76,6 +76,22 @@ def test_quarantine_summary_counts_rows_once_per_rule(spark):
     assert rows == [("airlines", "not_null", 1, 3), ("airlines", "too_long", 1, 3)]
 
 
+def test_load_stores_rows_once_and_sums_up_all_ids(spark, scratch, monkeypatch):
+    """Ids 2 and NULL are on several rows, some repeated; only ids and such rows may be stored on the way."""
+    rows = [(1, "A"), (2, "B"), (2, "C"), (2, "C"), (3, "D"), (3, "D"), (4, None), (None, "E"), (None, "E")]
+    frames = {t: spark.createDataFrame([], relaxed(SCHEMAS[t])) for t in TABLES} | {"airlines": spark.createDataFrame(rows, relaxed(SCHEMAS["airlines"]))}
+    stored = []
+    monkeypatch.setattr(load, "materialize", lambda df: stored.append(df.columns) or df)
+    db, place = Tables(spark, None, frames), _tmp(scratch, "load-")
+    quarantine = load.load_airline_tables(db, place)
+    assert not any("name" in columns for columns in stored)
+    accepted = load_tables(spark, place)
+    assert sorted(map(tuple, accepted.airlines.collect())) == [(1, "A"), (3, "D")]
+    summed = sorted(map(tuple, load.quarantine_summary(quarantine, db, accepted).collect()))
+    assert summed == sorted(map(tuple, load.quarantine_summary(quarantine, db).collect()))
+    assert summed == [("airlines", "not_null", 2, 5), ("airlines", "primary_key", 1, 5)]
+
+
 def test_csv_load_fails_on_bad_rows(spark, scratch):
     header = "plane_id,id,flight_number,airline_id,departure_airport,arrival_airport,departure_time,arrival_time\r\n"
     good = "1,2,FL-0002,3,4,5,2024-01-01 10:00:00,2024-01-01 11:00:00\r\n"
