@@ -146,6 +146,27 @@ def test_stored_counts_follow_the_reservations(spark, data_root, folder, scratch
         assert held() == recount()
 
 
+def test_a_run_started_again_keeps_what_it_had_decided(spark, sf001, scratch, monkeypatch):
+    given, place = load_tables(spark, sf001), tempfile.mkdtemp(prefix="again-", dir=scratch)
+    upto = lambda rows, key, n: rows.where(F.col(key) <= n)
+    feeds = ((database.reserve_seats, given.booking_requests, "request_id"), (database.change_airports, given.airport_changes, "seq"))
+    with monkeypatch.context() as broken:
+        broken.setattr(database.state, "commit", lambda *_: 1 / 0)
+        for step, feed, key in feeds:
+            with pytest.raises(ZeroDivisionError):
+                step(spark, place, upto(feed, key, 40), given)
+    with monkeypatch.context() as resumed:
+        resumed.setattr(booking, "reserve_seats", lambda *_: 1 / 0)
+        resumed.setattr(audit, "classify_changes", lambda *_: 1 / 0)
+        for step, feed, key in feeds:
+            step(spark, place, upto(feed, key, 40), given)
+    for step, feed, _ in feeds:
+        step(spark, place, feed, given)
+    assert database.decisions(spark, place).count() == given.booking_requests.select("request_id").distinct().count()
+    _, log, _ = audit.apply_changes(given)
+    assert Counter(rows_of(database.logged_changes(spark, place).select(*audit.AUDIT_COLUMNS))) == Counter(rows_of(log))
+
+
 def test_searches_after_reservations_see_the_new_tickets(spark, sf01):
     given = load_tables(spark, sf01)
     tickets = given.tickets.unionByName(booking.reserve_seats(given)[1])
