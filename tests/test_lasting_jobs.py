@@ -174,6 +174,21 @@ def test_searches_after_reservations_see_the_new_tickets(spark, sf01):
     assert Counter(rows_of(jobs.find_flights_after_reservations(spark, sf01))) == want
 
 
+def test_answers_list_all_searches_of_a_flight_together(spark):
+    db = _db(
+        spark,
+        airports=[(1, "A", "", ""), (2, "B", "", "")],
+        airlines=[(1, "L")],
+        planes=[(1, "P", "M", 9, 9)],
+        flights=[(1, i, f"F{i}", 1, 1, 2, NOON, NOON) for i in range(3)],
+        tickets=[],
+        flight_searches=[(i, 1, None, "A", "B", NOON) for i in range(5)],
+    )
+    answers = [r["id"] for r in search.find_flights(db).collect()]
+    assert len(answers) == 15
+    assert len([1 for a, b in zip(answers, answers[1:]) if a != b]) == 2
+
+
 def test_materialized_rows_are_stored_as_parquet(spark):
     stored = materialize(spark.range(10).selectExpr("id", "CAST(NULL AS STRING) AS note", "named_struct('a', id) AS held"))
     assert stored.inputFiles() and all(f.endswith(".parquet") for f in stored.inputFiles())
