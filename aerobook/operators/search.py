@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aerobook.functions.draws import draw_int, draw_int_sql
 from aerobook.operators.reports import tickets_per_flight
-from aerobook.plans.spread import spread
+from aerobook.plans.spread import parts_for
 from aerobook.sources.tables import Tables
 
 DETAIL_COLUMNS = (
@@ -390,6 +390,7 @@ def passenger_itinerary(db: Tables, passenger_id: int | None = None) -> DataFram
     With ``passenger_id`` the filter is pushed to the tickets scan. Repeated
     ticket rows (exact copies) are removed before the join, so nothing after
     it needs a flight's tickets together and Spark may split a popular flight.
+    The join sorts its parts in memory, so their number follows the tickets too.
     """
     t = db.tickets.where(F.col("passenger_id").isNotNull())
     if passenger_id is not None:
@@ -405,7 +406,9 @@ def passenger_itinerary(db: Tables, passenger_id: int | None = None) -> DataFram
         "arrival_airport",
         "arrival_city",
     )
-    return spread(t, "ticket_id").distinct().join(f, "flight_id").select(*ITINERARY_COLUMNS)
+    parts = parts_for(t)
+    tickets = t.repartition(parts, "ticket_id").distinct().repartition(parts, "flight_id")
+    return tickets.join(f, "flight_id").select(*ITINERARY_COLUMNS)
 
 
 PASSENGER_ITINERARY_SQL = """

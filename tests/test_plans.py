@@ -1,5 +1,7 @@
 """Plan checks: no cartesian products, no Python evaluation, filters reach the scans."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,12 @@ def test_the_number_of_parts_follows_the_rows(spark):
     assert (few, many) == (spark.sparkContext.defaultParallelism, 100)
 
 
+def test_the_parts_that_the_itinerary_joins_follow_the_tickets(spark, sf001, monkeypatch):
+    monkeypatch.setattr(search, "parts_for", lambda tickets: 50)
+    plan = _plan(search.passenger_itinerary(load_tables(spark, sf001)))
+    assert re.search(r"hashpartitioning\(flight_id#\d+L, 50\)", plan)
+
+
 @pytest.mark.parametrize("query", [reports.seat_conflicts, search.passenger_itinerary])
 def test_tickets_are_shuffled_before_repeated_rows_are_removed(spark, sf001, query):
     """Removing them first would keep all tickets that a task reads in its memory."""
