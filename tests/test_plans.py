@@ -70,6 +70,14 @@ def test_the_parts_that_the_itinerary_joins_follow_the_tickets(spark, sf001, mon
     assert re.search(r"hashpartitioning\(flight_id#\d+L, 50\)", plan)
 
 
+def test_a_found_flight_passes_the_join_of_searches_as_one_column(spark, sf001):
+    """With a column for each detail, the code of the join grows too long for the JVM to compile."""
+    plan = search.find_flights(load_tables(spark, sf001))._jdf.queryExecution().optimizedPlan()
+    join = plan.children().apply(0)
+    assert join.nodeName() == "Join"
+    assert join.output().size() < 10
+
+
 @pytest.mark.parametrize("query", [reports.seat_conflicts, search.passenger_itinerary])
 def test_tickets_are_shuffled_before_repeated_rows_are_removed(spark, sf001, query):
     """Removing them first would keep all tickets that a task reads in its memory."""
